@@ -46,3 +46,12 @@ def parse_hour_key(key: Column | str) -> Column:
 def millis_between(start: Column | str, end: Column | str) -> Column:
     """Milliseconds from ``start`` to ``end`` (NTZ), as bigint."""
     return F.timestamp_diff("MILLISECOND", _col(start), _col(end)).cast("bigint")
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive ``datetime``, read as wall-clock text.
+
+    ``F.lit(datetime)`` would go through the Python process's and the session's time
+    zones; the text form keeps the wall-clock value exactly.
+    """
+    return F.to_timestamp_ntz(F.lit(value.isoformat(sep=" ")))

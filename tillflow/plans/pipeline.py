@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.functions import metrics as M
+from tillflow.functions.timecols import ntz_literal
 from tillflow.operators import history, marts
 from tillflow.operators.bronze import deliveries, raw_layer
 from tillflow.plans.silver_merge import SilverStore, read_silver, refresh_silver
@@ -79,7 +80,9 @@ def silver_hour_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     steps = deliveries(t.till).orderBy("load_id").collect()
     out = []
     for d in steps:
-        rows = t.till.where((F.col("file_hour") == F.lit(d["file_hour"])) & (F.col("delivered_at") == F.lit(d["delivered_at"])))
+        rows = t.till.where(
+            (F.col("file_hour") == ntz_literal(d["file_hour"])) & (F.col("delivered_at") == ntz_literal(d["delivered_at"]))
+        )
         refresh_silver(spark, rows.select(*TILL_COLUMNS), t.stores, store)
         s = read_silver(spark, store).agg(
             F.count(F.lit(1)).alias("n"),

@@ -99,7 +99,7 @@ def _merge(spark: SparkSession, events: DataFrame, store: SilverStore) -> dict:
     flagged = sum(r["count"] for r in per_date if r["kind"] == "flag")
     if not dates:
         inserts.unpersist()
-        return {"inserted": 0, "flagged": 0, "dates": 0}
+        return {"inserted": 0, "flagged": 0, "dates": 0, "changed_dates": []}
 
     affected = spark.createDataFrame([(d,) for d in dates], "event_date date")
     kept = apply_cancels(existing.join(F.broadcast(affected), "event_date", "left_semi"), new_cancels)
@@ -114,4 +114,4 @@ def _merge(spark: SparkSession, events: DataFrame, store: SilverStore) -> dict:
         .partitionBy("event_date")
         .parquet(store.silver)
     )
-    return {"inserted": inserted, "flagged": flagged, "dates": len(dates)}
+    return {"inserted": inserted, "flagged": flagged, "dates": len(dates), "changed_dates": dates}
