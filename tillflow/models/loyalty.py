@@ -209,3 +209,25 @@ def precision_recall(predictions: DataFrame) -> DataFrame:
 def fit_forest(features: DataFrame, trees: int = 50, seed: int = 42):
     train, _ = _train_test(features)
     return RandomForestClassifier(featuresCol="fv", labelCol="y", numTrees=trees, seed=seed, maxDepth=8).fit(train)
+
+
+# DuckDB statements over views ``silver`` and ``stores`` (see SILVER_CTE).
+RECEIPT_DATASET_SQL = """
+SELECT s.receipt_id, CAST(MAX(CASE WHEN COALESCE(s.is_loyalty, false) THEN 1 ELSE 0 END) AS INTEGER) AS label,
+       COUNT(*) AS items, SUM(s.price_paid_kop) / 100.0 AS amount_rub,
+       CASE WHEN SUM(s.price_regular_kop) <> 0
+            THEN 100.0 * (1.0 - CAST(SUM(s.price_paid_kop) AS DOUBLE) / CAST(SUM(s.price_regular_kop) AS DOUBLE)) END
+         AS discount_pct,
+       MIN(s.payment_method) AS payment_method, st.format, CAST(hour(MIN(s.event_ts)) AS INTEGER) AS hour_msk
+FROM silver s JOIN stores st ON st.store_id = s.store_id
+WHERE s.operation_type = 'SALE' AND NOT s.is_cancelled AND s.event_date = DATE '2026-09-05'
+GROUP BY s.receipt_id, st.format
+"""
+CLASS_PROFILE_SQL = f"""
+SELECT label, COUNT(*) AS receipts, AVG(items) AS items, AVG(amount_rub) AS amount_rub, AVG(discount_pct) AS discount_pct
+FROM ({RECEIPT_DATASET_SQL}) GROUP BY label
+"""
+PAYMENT_LABEL_PIVOT_SQL = f"""
+SELECT payment_method, COUNT(*) FILTER (WHERE label = 0) AS label_0, COUNT(*) FILTER (WHERE label = 1) AS label_1
+FROM ({RECEIPT_DATASET_SQL}) GROUP BY payment_method
+"""

@@ -70,3 +70,26 @@ def partition_stats(bronze: DataFrame) -> DataFrame:
         .groupBy(F.col("file_hour").alias("partition"))
         .agg(F.count_distinct("_path").cast("bigint").alias("files"), F.count(F.lit(1)).alias("rows"))
     )
+
+
+# DuckDB statements over a ``till_ops`` view.
+DELIVERIES_SQL = """
+SELECT file_hour, delivered_at, COUNT(*) AS rows,
+       ROW_NUMBER() OVER (ORDER BY delivered_at, file_hour) AS load_id
+FROM till_ops GROUP BY file_hour, delivered_at
+"""
+LOAD_HISTORY_SQL = f"""
+SELECT load_id, file_hour, delivered_at,
+       CASE WHEN prev IS NULL THEN 'append' ELSE 'overwrite' END AS operation,
+       rows AS added, COALESCE(prev, 0) AS deleted,
+       CAST(SUM(rows - COALESCE(prev, 0)) OVER (ORDER BY load_id) AS BIGINT) AS total
+FROM (SELECT *, LAG(rows) OVER (PARTITION BY file_hour ORDER BY delivered_at) AS prev FROM ({DELIVERIES_SQL}))
+ORDER BY load_id
+"""
+READ_AS_OF_SQL = f"""
+SELECT t.* FROM till_ops t
+JOIN (SELECT file_hour, MAX(delivered_at) AS delivered_at FROM ({DELIVERIES_SQL}) WHERE load_id <= 36
+      GROUP BY file_hour) l
+  ON t.file_hour = l.file_hour AND t.delivered_at = l.delivered_at
+"""
+

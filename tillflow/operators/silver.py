@@ -136,3 +136,16 @@ LIVE_SALES_SQL = "SELECT * FROM silver WHERE operation_type = 'SALE' AND NOT is_
 # and ``stores``; statements over silver are prefixed with ``WITH {SILVER_CTE}``.
 RAW_CTE = f"raw AS ({RAW_LAYER_SQL})"
 SILVER_CTE = f"{RAW_CTE}, silver AS ({SILVER_SQL})"
+
+# Silver before a cutoff: the same steps over the raw layer of deliveries before it.
+RAW_BEFORE_CUTOFF_SQL = RAW_LAYER_SQL.replace("FROM till_ops", "FROM (SELECT * FROM till_ops WHERE delivered_at < TIMESTAMP '2026-09-05 12:00:00')")
+SILVER_BEFORE_CUTOFF_SQL = SILVER_SQL.replace("FROM raw", "FROM raw_before")
+MERGE_AUDIT_SQL = f"""
+WITH raw AS ({RAW_LAYER_SQL}), raw_before AS ({RAW_BEFORE_CUTOFF_SQL}),
+after_rows AS ({SILVER_SQL}), before_rows AS ({SILVER_BEFORE_CUTOFF_SQL}),
+tagged AS (SELECT *, 1 AS a, 0 AS b FROM after_rows UNION ALL SELECT *, 0 AS a, 1 AS b FROM before_rows),
+per_row AS (SELECT SUM(a) AS na, SUM(b) AS nb FROM tagged GROUP BY {", ".join(SILVER_COLUMNS)})
+SELECT CAST(SUM(GREATEST(na - nb, 0)) AS BIGINT) AS added, CAST(SUM(GREATEST(nb - na, 0)) AS BIGINT) AS deleted,
+       CAST(SUM(na) AS BIGINT) AS total
+FROM per_row
+"""

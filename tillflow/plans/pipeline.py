@@ -14,6 +14,7 @@ from tillflow.functions import metrics as M
 from tillflow.functions.timecols import ntz_literal
 from tillflow.operators import history, marts
 from tillflow.operators.bronze import deliveries, raw_layer
+from tillflow.operators.silver import build_silver
 from tillflow.plans.silver_merge import SilverStore, read_silver, refresh_silver
 from tillflow.schemas import TILL_COLUMNS
 from tillflow.session import new_workspace
@@ -138,25 +139,28 @@ def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return read_published(spark, table)
 
 
+def _silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver of the folder's raw layer as one lazy plan (equal to the maintained table)."""
+    t = Tables(spark, folder)
+    return build_silver(raw_layer(t.till), t.stores)
+
+
 def published_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the daily revenue mart whole and read it back."""
     t = Tables(spark, folder)
-    silver = marts.daily_revenue(refreshed_silver(spark, folder), t.stores)
-    return _published(spark, silver, "mart_daily_revenue")
+    return _published(spark, marts.daily_revenue(_silver(spark, folder), t.stores), "mart_daily_revenue")
 
 
 def published_avg_check(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return _published(spark, marts.avg_check(refreshed_silver(spark, folder), t.stores), "mart_avg_check")
+    return _published(spark, marts.avg_check(_silver(spark, folder), t.stores), "mart_avg_check")
 
 
 def published_top_products(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return _published(
-        spark, marts.top_products(refreshed_silver(spark, folder), t.products, t.categories), "mart_top_products"
-    )
+    return _published(spark, marts.top_products(_silver(spark, folder), t.products, t.categories), "mart_top_products")
 
 
 def published_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return _published(spark, marts.payment_mix(refreshed_silver(spark, folder), t.stores), "mart_payment_mix")
+    return _published(spark, marts.payment_mix(_silver(spark, folder), t.stores), "mart_payment_mix")
