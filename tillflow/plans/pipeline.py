@@ -44,18 +44,16 @@ def refresh_in_batches(spark: SparkSession, till: DataFrame, stores: DataFrame,
         refresh_silver(spark, latest_of(part), stores, store)
 
 
-DEFAULT_CUTS = ["2026-09-05 00:00:00", "2026-09-06 00:00:00"]
+DEFAULT_CUTS = ["2026-09-05 12:00:00"]
 
 
 def refreshed_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver maintained by incremental refreshes, one per delivery day, then one rerun.
-
-    The result equals silver computed at once from the whole raw layer.
+    """Silver maintained by two incremental refreshes: deliveries before noon of the second
+    day, then the rest. The result equals silver computed at once from the whole raw layer.
     """
     t = Tables(spark, folder)
     store = SilverStore(new_workspace(spark, "silver"))
     refresh_in_batches(spark, t.till, t.stores, store, DEFAULT_CUTS)
-    refresh_silver(spark, raw_layer(t.till), t.stores, store)
     return read_silver(spark, store)
 
 

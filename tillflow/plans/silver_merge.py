@@ -8,9 +8,9 @@ A refresh takes a batch of raw-layer rows (the hours just loaded) and:
 3. inserts only events not yet in silver (an event's date is fixed by its timestamp, so
    the lookup reads only the batch's date partitions);
 4. flags sales already in silver that the batch cancels, wherever their date is;
-5. rewrites only the affected dates: they are staged to a new folder first and then
-   swapped in with dynamic partition overwrite, because Spark cannot overwrite a path it
-   is reading in the same job.
+5. rewrites only the affected dates with dynamic partition overwrite: tasks read the
+   old rows of those dates and write the new ones to the job's own staging folder, and
+   the job commit swaps whole date folders, so other dates are never touched.
 
 A second refresh with the same rows finds nothing to insert or flag and writes nothing.
 The job is a single writer; a failed run is repaired by running it again.
@@ -18,7 +18,6 @@ The job is a single writer; a failed run is repaired by running it again.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +38,7 @@ CANCELS_SCHEMA = T.StructType([T.StructField("sale_event_id", T.LongType(), True
 
 @dataclass(frozen=True)
 class SilverStore:
-    """Where silver, its cancel ids and its staging folders live."""
+    """Where silver and its cancel ids live."""
 
     root: str
 
@@ -51,9 +50,6 @@ class SilverStore:
     def cancels(self) -> str:
         return f"{self.root}/silver_cancel_ids"
 
-    def staging(self) -> str:
-        return f"{self.root}/_staging/{uuid.uuid4().hex}"
-
 
 def read_silver(spark: SparkSession, store: SilverStore) -> DataFrame:
     return read_parquet_or_empty(spark, store.silver, SILVER_SCHEMA).select(*SILVER_COLUMNS)
@@ -103,15 +99,13 @@ def _merge(spark: SparkSession, events: DataFrame, store: SilverStore) -> dict:
 
     affected = spark.createDataFrame([(d,) for d in dates], "event_date date")
     kept = apply_cancels(existing.join(F.broadcast(affected), "event_date", "left_semi"), new_cancels)
-    staged_path = store.staging()
     # Written without clustering by date, which would put a whole day in one task.
-    kept.unionByName(inserts.select(*SILVER_COLUMNS)).write.partitionBy("event_date").parquet(staged_path)
-    inserts.unpersist()
-    staged = spark.read.schema(SILVER_SCHEMA).parquet(staged_path).select(*SILVER_COLUMNS)
     (
-        staged.write.mode("overwrite")
+        kept.unionByName(inserts.select(*SILVER_COLUMNS))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(store.silver)
     )
+    inserts.unpersist()
     return {"inserted": inserted, "flagged": flagged, "dates": len(dates), "changed_dates": dates}
