@@ -1,0 +1,12 @@
+"""The one Python UDF: a scalar check that Python workers run. Never used in a pipeline."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+@F.udf(T.LongType())
+def times_ten(x):
+    """A long multiplied by ten, row at a time in a Python worker (the slow path)."""
+    return None if x is None else x * 10

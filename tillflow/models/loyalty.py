@@ -231,3 +231,22 @@ PAYMENT_LABEL_PIVOT_SQL = f"""
 SELECT payment_method, COUNT(*) FILTER (WHERE label = 0) AS label_0, COUNT(*) FILTER (WHERE label = 1) AS label_1
 FROM ({RECEIPT_DATASET_SQL}) GROUP BY payment_method
 """
+
+
+def fit_boosted(features: DataFrame, rounds: int = 50, seed: int = 42):
+    """Gradient-boosted trees on the same receipt features."""
+    from pyspark.ml.classification import GBTClassifier
+
+    train, _ = _train_test(features)
+    return GBTClassifier(featuresCol="fv", labelCol="y", maxIter=rounds, seed=seed, maxDepth=4).fit(train)
+
+
+def label_by_prediction(model, features: DataFrame) -> DataFrame:
+    """Test receipts counted by actual label and predicted label."""
+    _, test = _train_test(features)
+    return (
+        model.transform(test)
+        .groupBy(F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
+        .count()
+        .orderBy("label", "prediction")
+    )

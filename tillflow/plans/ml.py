@@ -268,3 +268,19 @@ def run_log(spark: SparkSession, folder: str) -> DataFrame:
     """The run-log row appended by one training run."""
     out = retrain(spark, folder, new_workspace(spark, "segments"))
     return out["run"].checkpoint(eager=True)
+
+
+def boosted_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosted trees (50 rounds) on the loyalty features: test receipts by label and prediction."""
+    feats, _ = _features(spark, folder)
+    return loyalty.label_by_prediction(loyalty.fit_boosted(feats), feats)
+
+
+def silhouette_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Two weekly trainings (one date run twice), then the mean silhouette per model date."""
+    root = new_workspace(spark, "segments")
+    for day in ("2026-08-31", "2026-09-07", "2026-09-07"):
+        out = retrain(spark, folder, root, model_date=day)
+    log = out["run"].sparkSession.table("reporting_ml_runs")
+    mine = log.where(F.col("model_path").startswith(root))
+    return segments.silhouette_trend(mine)

@@ -226,3 +226,10 @@ def estimated_daily_receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return marts.approx_check_quantiles(_silver(spark, folder), Tables(spark, folder).stores)
+
+
+def raw_partition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per execution partition of the raw layer."""
+    from tillflow.operators.diagnostics import partition_row_counts
+
+    return partition_row_counts(_raw(spark, folder))

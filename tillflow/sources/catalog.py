@@ -1,0 +1,33 @@
+"""Session-catalog tables over Parquet: create, insert, list, read, drop, preview."""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+
+def create_table(spark: SparkSession, name: str, ddl: str, location: str) -> None:
+    """A Parquet table with a fixed schema at ``location``, if it does not exist yet."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
+
+
+def insert_rows(df: DataFrame, name: str) -> None:
+    df.write.insertInto(name)
+
+
+def list_tables(spark: SparkSession) -> list[str]:
+    return [t.name for t in spark.catalog.listTables()]
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    return spark.table(name)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drops the catalog entry; an external table's files stay where they are."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def preview(df: DataFrame, n: int, *order) -> pd.DataFrame:
+    """The first ``n`` rows in the given order as pandas (Arrow transfer); bounded by ``n``."""
+    return (df.orderBy(*order) if order else df).limit(n).toPandas()
