@@ -31,3 +31,16 @@ def test_catalog_round_trip_and_preview(spark):
     ]
     catalog.drop_table(spark, "t_messages")
     assert "t_messages" not in catalog.list_tables(spark)
+
+
+def test_range_check_and_its_run_log_only_grows(spark):
+    from tillflow.operators.diagnostics import multiples_count, run_record
+    from tillflow.sources.publish import append
+
+    n = multiples_count(spark)
+    assert n == 333334
+    loc = new_workspace(spark, "t-runs")
+    append(run_record(spark, n), "t_check_runs", location=loc)
+    append(run_record(spark, n), "t_check_runs", location=loc)
+    assert spark.table("t_check_runs").count() == 2
+    catalog.drop_table(spark, "t_check_runs")
