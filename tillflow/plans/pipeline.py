@@ -6,6 +6,8 @@ state unless a caller passes the same store.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,8 @@ from tillflow.sources.feed_csv import write_hourly_feed
 from tillflow.sources.publish import publish, read_published
 from tillflow.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def latest_of(till: DataFrame) -> DataFrame:
     """Rows of each hour's latest delivery among the given till rows."""
@@ -131,9 +135,11 @@ def hourly_feed_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Overwrite the reporting table of a mart, log the rows written and read it back."""
     location = new_workspace(spark, f"reporting-{name}")
     table = f"reporting_{name}"
-    publish(df, table, location=location)
+    rows = publish(df, table, location=location)
+    log.info("%s: %d rows written", table, rows)
     return read_published(spark, table)
 
 
