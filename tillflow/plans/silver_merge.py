@@ -55,6 +55,30 @@ def read_silver(spark: SparkSession, store: SilverStore) -> DataFrame:
     return read_parquet_or_empty(spark, store.silver, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
+# Up to this many new cancel ids are pushed to the scan as an IN filter; beyond it the
+# lookup is a semi-join over silver's id column.
+MAX_PUSHED_IDS = 50_000
+
+
+def sales_to_flag(existing: DataFrame, new_cancels: DataFrame) -> DataFrame:
+    """``(event_id, event_date)`` of live silver sales that the new cancel ids name.
+
+    A cancel's sale can be on any date, so no date is pruned. When the batch has few
+    cancel ids (the usual hourly case) they go to the Parquet scan as an ``IN`` filter:
+    silver files are sorted by ``event_id`` within each date, so row-group statistics skip
+    almost everything. A larger set falls back to a semi-join (broadcast while small).
+    """
+    live = existing.where((F.col("operation_type") == SALE) & ~F.col("is_cancelled"))
+    ids = [r[0] for r in new_cancels.limit(MAX_PUSHED_IDS + 1).collect()]
+    if len(ids) <= MAX_PUSHED_IDS:
+        if not ids:
+            return live.limit(0).select("event_id", "event_date")
+        return live.where(F.col("event_id").isin(ids)).select("event_id", "event_date")
+    return live.join(new_cancels, live["event_id"] == new_cancels["sale_event_id"], "left_semi").select(
+        "event_id", "event_date"
+    )
+
+
 def refresh_silver(spark: SparkSession, batch_rows: DataFrame, stores: DataFrame, store: SilverStore) -> dict:
     """Merge raw-layer rows into silver; returns counts of what changed."""
     events = dedup_events(clean_valid(batch_rows, stores)).persist()
@@ -77,11 +101,7 @@ def _merge(spark: SparkSession, events: DataFrame, store: SilverStore) -> dict:
     present = existing.join(F.broadcast(batch_dates), "event_date", "left_semi").select("event_id")
     inserts = apply_cancels(batch.join(present, "event_id", "left_anti"), all_cancels).persist()
 
-    flags = (
-        existing.where((F.col("operation_type") == SALE) & ~F.col("is_cancelled"))
-        .join(new_cancels, existing["event_id"] == new_cancels["sale_event_id"], "left_semi")
-        .select("event_id", "event_date")
-    )
+    flags = sales_to_flag(existing, new_cancels)
     # One row per affected date and kind: bounded by the calendar, safe to collect.
     per_date = (
         inserts.select("event_date", F.lit("insert").alias("kind"))
@@ -102,6 +122,7 @@ def _merge(spark: SparkSession, events: DataFrame, store: SilverStore) -> dict:
     # Written without clustering by date, which would put a whole day in one task.
     (
         kept.unionByName(inserts.select(*SILVER_COLUMNS))
+        .sortWithinPartitions("event_date", "event_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
