@@ -66,6 +66,10 @@ CASES = {
     "class_profile": (ml.class_profile, SILVER, loyalty.CLASS_PROFILE_SQL),
     "payment_label_pivot": (ml.payment_label_pivot, SILVER, loyalty.PAYMENT_LABEL_PIVOT_SQL),
     "store_features": (ml.store_features, SILVER, segments.STORE_FEATURES_SQL),
+    "avg_check_rollup": (reports.average_check_rollup, SILVER, marts.AVG_CHECK_ROLLUP_SQL),
+    "dummy_encode": (ml.encoded_store_hours, SILVER, forecast.DUMMY_ENCODE_SQL),
+    "time_split": (ml.split_store_hours, SILVER, forecast.TIME_SPLIT_SQL),
+    "encode_categories": (ml.encoded_receipts, SILVER, loyalty.ENCODE_CATEGORIES_SQL),
 }
 
 

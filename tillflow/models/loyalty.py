@@ -250,3 +250,14 @@ def label_by_prediction(model, features: DataFrame) -> DataFrame:
         .count()
         .orderBy("label", "prediction")
     )
+ENCODE_CATEGORIES_SQL = f"""
+WITH r AS ({RECEIPT_DATASET_SQL}),
+pay AS (SELECT list(payment_method ORDER BY n DESC, payment_method) AS lv
+        FROM (SELECT payment_method, COUNT(*) AS n FROM r WHERE payment_method IS NOT NULL GROUP BY 1)),
+fmt AS (SELECT list(format ORDER BY n DESC, format) AS lv
+        FROM (SELECT format, COUNT(*) AS n FROM r WHERE format IS NOT NULL GROUP BY 1))
+SELECT r.receipt_id, r.format,
+       list_transform(pay.lv[1:len(pay.lv) - 1], lambda l: CASE WHEN r.payment_method = l THEN 1.0 ELSE 0.0 END) AS payment_vec,
+       list_transform(fmt.lv[1:len(fmt.lv) - 1], lambda l: CASE WHEN r.format = l THEN 1.0 ELSE 0.0 END) AS format_vec
+FROM r, pay, fmt
+"""
