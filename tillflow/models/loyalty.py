@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -235,8 +235,6 @@ FROM ({RECEIPT_DATASET_SQL}) GROUP BY payment_method
 
 def fit_boosted(features: DataFrame, rounds: int = 50, seed: int = 42):
     """Gradient-boosted trees on the same receipt features."""
-    from pyspark.ml.classification import GBTClassifier
-
     train, _ = _train_test(features)
     return GBTClassifier(featuresCol="fv", labelCol="y", maxIter=rounds, seed=seed, maxDepth=4).fit(train)
 
