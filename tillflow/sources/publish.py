@@ -8,32 +8,30 @@ session catalog at a given location, replaced with ``INSERT OVERWRITE``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def publish(df: DataFrame, table: str, location: str | None = None, jdbc: dict | None = None) -> int:
-    """Overwrite ``table`` with ``df``; returns the rows written, counted during the write."""
+    """Overwrite ``table`` with ``df``; returns the rows the table holds afterwards."""
     spark = df.sparkSession
-    seen = Observation(f"publish_{table}")
-    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     if jdbc:
         (
-            observed.write.format("jdbc")
+            df.write.format("jdbc")
             .mode("overwrite")
             .option("truncate", "true")
             .option("dbtable", table)
             .options(**jdbc)
             .save()
         )
-        return int(seen.get["rows"])
+        return read_published(spark, table, jdbc=jdbc).count()
     if not spark.catalog.tableExists(table):
         if location is None:
             raise ValueError(f"{table} does not exist yet; give its location")
         df.limit(0).write.format("parquet").option("path", location).saveAsTable(table)
-    observed.write.insertInto(table, overwrite=True)
+    df.write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
-    return int(seen.get["rows"])
+    # The published table is small; counting it reads Parquet footers only.
+    return spark.table(table).count()
 
 
 def append(df: DataFrame, table: str, location: str | None = None, jdbc: dict | None = None) -> None:
