@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.functions.metrics import SALE
+from tillflow.functions.metrics import CANCEL, SALE
 from tillflow.operators.silver import apply_cancels, batch_cancels, batch_events, clean_valid, dedup_events
 from tillflow.schemas import FEED_SCHEMA, SILVER_COLUMNS
 from tillflow.sources.files import read_parquet_or_empty
@@ -55,28 +55,44 @@ def read_silver(spark: SparkSession, store: SilverStore) -> DataFrame:
     return read_parquet_or_empty(spark, store.silver, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
-# Up to this many new cancel ids are pushed to the scan as an IN filter; beyond it the
-# lookup is a semi-join over silver's id column.
-MAX_PUSHED_IDS = 50_000
+# Up to this many cancel ids left over after the near-date search are pushed to the scan
+# as an IN filter; beyond it the rest of silver is searched with a semi-join.
+MAX_PUSHED_IDS = 1_000
 
 
-def sales_to_flag(existing: DataFrame, new_cancels: DataFrame) -> DataFrame:
+def sales_to_flag(existing: DataFrame, new_cancels: DataFrame, cancel_dates: DataFrame | None = None) -> DataFrame:
     """``(event_id, event_date)`` of live silver sales that the new cancel ids name.
 
-    A cancel's sale can be on any date, so no date is pruned. When the batch has few
-    cancel ids (the usual hourly case) they go to the Parquet scan as an ``IN`` filter:
-    silver files are sorted by ``event_id`` within each date, so row-group statistics skip
-    almost everything. A larger set falls back to a semi-join (broadcast while small).
+    A cancel normally follows its sale within minutes, so the sale is looked up first in
+    the cancels' own dates and the day before: a semi-join that reads only those date
+    partitions. Ids not found there may still name a sale of any other date, so they are
+    then searched across all of silver, as a pushed ``IN`` filter while few (silver files
+    are sorted by ``event_id`` within each date, so row-group statistics skip most of
+    them) or as a semi-join otherwise. When every id is found near its cancel, the rest
+    of silver is not read at all.
     """
     live = existing.where((F.col("operation_type") == SALE) & ~F.col("is_cancelled"))
-    ids = [r[0] for r in new_cancels.limit(MAX_PUSHED_IDS + 1).collect()]
-    if len(ids) <= MAX_PUSHED_IDS:
-        if not ids:
-            return live.limit(0).select("event_id", "event_date")
-        return live.where(F.col("event_id").isin(ids)).select("event_id", "event_date")
-    return live.join(new_cancels, live["event_id"] == new_cancels["sale_event_id"], "left_semi").select(
-        "event_id", "event_date"
-    )
+    ids = new_cancels.select("sale_event_id")
+    if cancel_dates is None:
+        near = live.limit(0).select("event_id", "event_date")
+    else:
+        days = cancel_dates.select(F.col("event_date")).union(
+            cancel_dates.select(F.date_sub("event_date", 1).alias("event_date"))
+        ).distinct()
+        near = (
+            live.join(F.broadcast(days), "event_date", "left_semi")
+            .join(ids, live["event_id"] == ids["sale_event_id"], "left_semi")
+            .select("event_id", "event_date")
+        )
+    rest = ids.join(near.select(F.col("event_id").alias("sale_event_id")), "sale_event_id", "left_anti")
+    left = [r[0] for r in rest.limit(MAX_PUSHED_IDS + 1).collect()]
+    if not left:
+        return near
+    if len(left) <= MAX_PUSHED_IDS:
+        far = live.where(F.col("event_id").isin(left)).select("event_id", "event_date")
+    else:
+        far = live.join(rest, live["event_id"] == rest["sale_event_id"], "left_semi").select("event_id", "event_date")
+    return near.unionByName(far).distinct()
 
 
 def refresh_silver(spark: SparkSession, batch_rows: DataFrame, stores: DataFrame, store: SilverStore) -> dict:
@@ -101,7 +117,12 @@ def _merge(spark: SparkSession, events: DataFrame, store: SilverStore) -> dict:
     present = existing.join(F.broadcast(batch_dates), "event_date", "left_semi").select("event_id")
     inserts = apply_cancels(batch.join(present, "event_id", "left_anti"), all_cancels).persist()
 
-    flags = sales_to_flag(existing, new_cancels)
+    cancel_dates = (
+        events.where((F.col("operation_type") == CANCEL) & F.col("ref_event_id").isNotNull())
+        .select(F.to_date("event_ts").alias("event_date"))
+        .distinct()
+    )
+    flags = sales_to_flag(existing, new_cancels, cancel_dates)
     # One row per affected date and kind: bounded by the calendar, safe to collect.
     per_date = (
         inserts.select("event_date", F.lit("insert").alias("kind"))
