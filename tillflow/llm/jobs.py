@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import exact_dedup, packing, quality, sharding, token_counts
+from tillflow.llm import decontamination, exact_dedup, near_dedup, packing, quality, sharding, token_counts
 from tillflow.llm.common import held_out, ship_package
 from tillflow.sources.tables import read_table
 
@@ -75,3 +75,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.with_quality_score(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates."""
+    return near_dedup.near_duplicate_classes(_table(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it they hold."""
+    return decontamination.contaminated(_table(spark, folder), read_table(spark, folder, "benchmark"))
