@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontamination, exact_dedup, near_dedup, packing, quality, sharding, token_counts
+from tillflow.llm import decontamination, exact_dedup, html_text, license_scan, near_dedup, packing, quality, sharding, token_counts
 from tillflow.llm.common import held_out, ship_package
 from tillflow.sources.tables import read_table
 
@@ -85,3 +85,14 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it they hold."""
     return decontamination.contaminated(_table(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return html_text.with_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return license_scan.scan_licenses(_table(spark, folder))
