@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontamination, exact_dedup, html_text, license_scan, near_dedup, packing, quality, sharding, token_counts
+from tillflow.llm import decontamination, exact_dedup, html_text, language_id, license_scan, near_dedup, packing, quality, sharding, token_counts
 from tillflow.llm.common import held_out, ship_package
 from tillflow.sources.tables import read_table
 
@@ -30,9 +30,14 @@ def _table(spark: SparkSession, folder: str, name: str = "documents") -> DataFra
     return read_table(spark, folder, name)
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents packed into training sequences of 2,048 tokens."""
+    return packing.pack(docs, _tokenizer("byte_bpe_50k.json"), packing.Limits(tokens=CONTEXT, loss_tokens=CONTEXT))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences of 2,048 tokens."""
-    return packing.pack(_table(spark, folder), _tokenizer("byte_bpe_50k.json"))
+    """All documents of the folder, packed."""
+    return packed(_table(spark, folder))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +101,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     return license_scan.scan_licenses(_table(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's main language, learnt from the documents that aren't held out."""
+    docs = _table(spark, folder).select("doc_id", "text", "lang")
+    model = language_id.fit_languages(docs.where(~held_out(F.col("doc_id"))))
+    return language_id.with_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score")
+    )
