@@ -18,6 +18,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.common import BoundedCache
+
 BITS = 18
 #: Texts for each language that training reads, about; chosen by a hash of their ids.
 SAMPLE = 250
@@ -50,13 +53,21 @@ def _code(feature: str) -> int:
     return zlib.crc32(feature.encode("utf-8", "replace"))
 
 
-def word_features(word: str, lexicon: dict[int, int]) -> list[int]:
-    """Hashed features of a word in lower case."""
+def _place(feature: str) -> int:
+    return _code(feature) & ((1 << BITS) - 1)
+
+
+def word_features(word: str, lexicon: dict[int, int], places: dict[str, int]) -> list[int]:
+    """Hashed features of a word in lower case: affixes of 1, 3 and 4 letters, 3-grams, the word, its lexicon entry.
+
+    ``places`` keeps the hashes of the short ones.
+    """
     edged = f"^{word[:40]}$"
-    names = {f"w{word}", *(f"p{word[:k]}" for k in (1, 2, 3)), *(f"s{word[-k:]}" for k in (1, 2, 3)), *(edged[i : i + 3] for i in range(len(edged) - 2))}
-    codes = [_code(n) & ((1 << BITS) - 1) for n in names]
-    typical = lexicon.get(_code(word))
-    return codes if typical is None else [*codes, _code(f"lexicon {typical}") & ((1 << BITS) - 1)]
+    parts = [edged[:2], edged[:4], edged[:5], edged[-2:], edged[-4:], edged[-5:], *(edged[i : i + 3] for i in range(len(edged) - 2))]
+    code = _code(word)
+    found = [*map(places.__getitem__, parts), (code * 31 + 7) & ((1 << BITS) - 1)]
+    typical = lexicon.get(code)
+    return found if typical is None else [*found, places[f"lexicon {typical}"]]
 
 
 def forward_backward(emit: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,25 +134,26 @@ def train(texts: list[tuple[str, str]]) -> Model:
     weights, squares = np.zeros((1 << BITS, k)), np.full((1 << BITS, k), 1e-6)
     moves, move_squares = np.zeros((k, k)), np.full((k, k), 1e-6)
     known: dict[str, np.ndarray] = {}
+    places = BoundedCache(_place)
     labels = sorted(words)
     for _ in range(STEPS if labels else 0):
-        chain, truth = [], []
-        while len(chain) < 6_000:
+        joined, truth = [], []
+        while len(joined) < 6_000:
             lang = labels[random.integers(len(labels))]
             found = words[lang][random.integers(len(words[lang]))]
             start = random.integers(len(found))
             piece = found[start : start + random.integers(3, 40)]
-            chain += piece
+            joined += piece
             truth += [lang] * len(piece)
-        distinct, place = np.unique(np.array(chain, dtype=object), return_inverse=True)
+        distinct, place = np.unique(np.array(joined, dtype=object), return_inverse=True)
         for w in distinct:
             if w not in known:
-                known[w] = np.array(word_features(w, lexicon))
+                known[w] = np.array(word_features(w, lexicon, places))
         size = np.array([len(known[w]) for w in distinct])
         index = np.concatenate([known[w] for w in distinct])
         scores = np.add.reduceat(weights[index], np.cumsum(size) - size, axis=0)[place]
         emit, change = _factors(scores), np.exp(moves)
-        first = np.arange(len(chain)) % 500 == 0
+        first = np.arange(len(joined)) % 500 == 0
         forward, backward = forward_backward(emit, first, change)
         truth_of = np.eye(k)[truth]
         error = _normalized(forward * backward) - truth_of
@@ -185,30 +197,30 @@ class WordScores(dict):
         super().__init__()
         self.model, self.weights = model, np.zeros((1 << BITS, len(model.languages)), dtype=np.float32)
         self.weights[model.index] = model.weights
-        self.factors = np.ones((1024, len(model.languages)))
-        self.rows = 1
-
-    def __missing__(self, word: str) -> int:
-        letters = NO_LETTERS.sub("", word.lower())
-        if not letters:
-            self[word] = 0
-            return 0
-        if self.rows == len(self.factors):
-            self.factors = np.concatenate([self.factors, np.ones_like(self.factors)])
-        self.factors[self.rows] = _factors(self.weights[word_features(letters, self.model.lexicon)].sum(axis=0))
-        self[word] = row = self.rows
-        self.rows += 1
-        return row
-
-    def forget(self) -> None:
-        self.clear()
-        self.rows = 1
+        self.places = BoundedCache(_place)
+        self.factors = np.ones((1, len(model.languages)))
+
+    def add(self, words: set[str]) -> None:
+        """Score the words that are new, all at once; forget the old ones when there are too many."""
+        if len(self) > KEPT:
+            self.clear()
+            self.factors = self.factors[:1]
+        new = [(w, letters) for w in words - self.keys() if (letters := NO_LETTERS.sub("", w.lower()))]
+        self.update(dict.fromkeys(words - self.keys(), 0))
+        if new:
+            self.update(zip((w for w, _ in new), range(len(self.factors), len(self.factors) + len(new)), strict=True))
+            found = [word_features(letters, self.model.lexicon, self.places) for _, letters in new]
+            size = np.array([len(f) for f in found])
+            index = np.fromiter(chain.from_iterable(found), dtype=np.int64, count=int(size.sum()))
+            self.factors = np.concatenate([self.factors, _factors(np.add.reduceat(self.weights[index], np.cumsum(size) - size, axis=0))])
 
 
 def _label(texts: list[str], scores: WordScores) -> list[tuple]:
     """For each text: its main language, that language's share, and where each stretch of one language starts."""
     languages, moves = scores.model.languages, np.exp(scores.model.moves)
-    rows = [np.fromiter(map(scores.__getitem__, t.split()), dtype=np.int64) for t in texts]
+    words = [t.split() for t in texts]
+    scores.add(set().union(*words))
+    rows = [np.fromiter(map(scores.__getitem__, w), dtype=np.int64, count=len(w)) for w in words]
     places = [np.flatnonzero(r) for r in rows]
     size = np.array([len(p) for p in places])
     out: list[tuple] = [(UNDETERMINED, 0.0, [], [])] * len(texts)
@@ -250,8 +262,6 @@ def with_language(docs: DataFrame, model: Model, text_col: str = "text", into: s
                 if held > CHAIN:
                     rows += _label(waiting, scores)
                     waiting, held = [], 0
-                    if len(scores) > KEPT:
-                        scores.forget()
             rows += _label(waiting, scores) if waiting else []
             yield pd.DataFrame(rows, columns=["lang", "score", "span_langs", "span_starts"])
 
