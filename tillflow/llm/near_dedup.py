@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,6 +162,41 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float = THRESHO
     return rows.repartition("b", "block").sortWithinPartitions("b", "block", "member").mapInArrow(compared, schema)
 
 
+def _prefix_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of different ``component`` that can be similar, by prefix filtering.
+
+    Each text's shingles are ordered from the rarest to the commonest. Two similar texts share
+    one of their first shingles, because what comes after those is too little for
+    ``threshold``. Rare shingles bring few texts together, however large a group is.
+    """
+    key = texts.schema["id"].dataType
+    schema = T.StructType([T.StructField("id", key), T.StructField("shingle", T.LongType()), T.StructField("size", T.LongType())])
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = BoundedCache(word_code)
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                sets = [shingle_codes(text, codes) for text in batch.column(1).to_pylist()]
+                size = np.array([len(s) for s in sets])
+                row = pa.array(np.repeat(np.arange(len(sets)), size))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(row), pa.array(np.concatenate(sets).view(np.int64)), pa.array(np.repeat(size, size))], names=schema.names)
+
+    shingles = stored(texts.select("id", "text").mapInArrow(listed, schema), "shingles")
+    known = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle").where("texts > 1")
+    # Shingles of one text only come first and pair it with nobody; they still use up places.
+    shared = known.groupBy("id").agg(F.count("*").alias("shared"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("texts", "shingle")) + F.col("size") - F.col("shared")
+    first = known.join(shared, "id").withColumn("place", place).where(F.col("place") <= F.col("size") - F.ceil(threshold * F.col("size") - 1e-9) + 1)
+    one = first.select("shingle", "id", "size", "place").join(texts.select("id", "component"), "id")
+    other = one.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("id", "size", "place", "component")))
+    # From the first shingle that two texts share, they share at most what is left of either.
+    most = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b")) + 1
+    possible = most >= threshold * (F.col("size") + F.col("size_b") - most) - 1e-9
+    found = one.join(other, (one["shingle"] == other["shingle"]) & (F.col("id") > F.col("id_b")) & (F.col("component") != F.col("component_b")) & possible)
+    return found.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """One row for each document with its class: documents linked by similar texts.
 
@@ -188,15 +223,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = stored(similar_pairs(pairs, texts, threshold), "similar")
     classes = stored(connected_components(links), "classes")
 
-    # A band may still hold documents of several classes: compare those that aren't in the
-    # centre's class with the members of other classes.
+    # A band may still hold documents of several classes: compare those that may be similar.
     placed = shared.select("band", "id").join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    heads = centres.join(mixed, "band").join(classes, F.col("b") == F.col("node"), "left").select("band", F.coalesce("component", "b").alias("head"))
-    open_ = stored(placed.join(heads, "band"), "open")
-    outside = open_.where("component != head").select("band", F.col("id").alias("a"), F.col("component").alias("own"))
-    rest = outside.join(open_, "band").where("own != component").select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct()
-    more = stored(similar_pairs(rest.join(pairs, ["a", "b"], "left_anti"), texts, threshold), "similar")
+    open_ids = placed.join(mixed, "band", "left_semi").select("id", "component").distinct()
+    open_texts = stored(texts.join(open_ids, "id"), "open")
+    rest = _prefix_pairs(open_texts, threshold).join(pairs, ["a", "b"], "left_anti")
+    more = stored(similar_pairs(rest, texts, threshold), "similar")
     if not more.isEmpty():
         links = links.union(more)
         classes = stored(connected_components(links), "classes")
