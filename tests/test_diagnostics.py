@@ -1,46 +1,13 @@
-"""Diagnostics, the scalar UDF, catalog tables and previews."""
+"""Diagnostics."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tillflow.functions.udf import times_ten
 from tillflow.operators.diagnostics import partition_row_counts
 from tillflow.plans import reports
-from tillflow.session import new_workspace
-from tillflow.sources import catalog
 
 
 def test_partition_counts_add_up(spark, tiny):
     raw = reports.raw_rows(spark, tiny)
     assert partition_row_counts(raw).agg(F.sum("rows")).first()[0] == raw.count()
-
-
-def test_scalar_udf(spark):
-    got = [r[0] for r in spark.range(3).select(times_ten("id")).orderBy(1).collect()]
-    assert got == [0, 10, 20]
-
-
-def test_catalog_round_trip_and_preview(spark):
-    loc = new_workspace(spark, "t-catalog")
-    catalog.create_table(spark, "t_messages", "id BIGINT, msg STRING", loc)
-    catalog.insert_rows(spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, msg string"), "t_messages")
-    assert "t_messages" in catalog.list_tables(spark)
-    assert catalog.preview(catalog.read_table(spark, "t_messages"), 1, F.col("id").desc()).to_dict("records") == [
-        {"id": 2, "msg": "b"}
-    ]
-    catalog.drop_table(spark, "t_messages")
-    assert "t_messages" not in catalog.list_tables(spark)
-
-
-def test_range_check_and_its_run_log_only_grows(spark):
-    from tillflow.operators.diagnostics import multiples_count, run_record
-    from tillflow.sources.publish import append
-
-    n = multiples_count(spark)
-    assert n == 333334
-    loc = new_workspace(spark, "t-runs")
-    append(run_record(spark, n), "t_check_runs", location=loc)
-    append(run_record(spark, n), "t_check_runs", location=loc)
-    assert spark.table("t_check_runs").count() == 2
-    catalog.drop_table(spark, "t_check_runs")

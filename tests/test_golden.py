@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.golden import golden_stores, golden_till
 from tillflow.operators import joins, marts, quality
 from tillflow.operators.bronze import raw_layer
@@ -70,12 +73,15 @@ def test_trace_pairs_every_cancel_with_a_sale(spark):
 
 
 def test_assert_rows_fails_on_negative_amount(spark):
-    import pytest
-
     raw = raw_layer(golden_till(spark))
-    from pyspark.sql import functions as F
-
     with pytest.raises(Exception, match="price_paid_kop >= 0"):
         joins.assert_rows(raw, F.col("price_paid_kop") >= 0, "price_paid_kop >= 0").count()
     valid = clean_valid(raw, golden_stores(spark))
     assert joins.assert_rows(valid, F.col("price_paid_kop") >= 0, "price_paid_kop >= 0").count() == valid.count()
+
+
+def test_assert_rows_ignores_rows_that_a_join_removes(spark):
+    rows = spark.createDataFrame([(1, 5), (2, -5)], "id int, amount int")
+    wanted = spark.createDataFrame([(1,)], "id int")
+    kept = joins.assert_rows(rows.join(wanted, "id"), F.col("amount") >= 0, "amount >= 0")
+    assert [tuple(r) for r in kept.collect()] == [(1, 5)]

@@ -165,3 +165,10 @@ def test_silhouette_equals_brute_force(spark):
         b = min(d[i, c == k].mean() for k in set(c) if k != c[i])
         s.append((b - a) / max(a, b))
     assert abs(segments.silhouette(clustered) - float(np.mean(s))) < 1e-9
+
+
+def test_least_squares_of_dependent_features_has_the_smallest_norm(spark):
+    rows = [("train", [float(i), 3.0 * i], 50.0 * i + 7) for i in range(9)]
+    fit = forecast.fit_linear(spark.createDataFrame(rows, "split string, features array<double>, revenue_rub double"))
+    assert [round(c, 6) for c in fit.coefficients] == [5.0, 15.0]
+    assert round(fit.intercept, 6) == 7.0

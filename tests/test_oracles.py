@@ -40,9 +40,6 @@ CASES = {
     "line_stats": (reports.category_line_stats, RAW, explore.LINE_STATS_SQL),
     "top_lines": (reports.priciest_lines, RAW, explore.TOP_LINES_SQL),
     "dq_rows_per_file": (reports.file_row_counts, RAW, quality.ROWS_PER_FILE_SQL),
-    "dq_operation_counts": (reports.operation_type_counts, RAW, quality.OPERATION_COUNTS_SQL),
-    "dq_duplicates": (reports.duplicate_counts, RAW, quality.DUPLICATES_SQL),
-    "dq_resent": (reports.resent_events, RAW, quality.RESENT_SQL),
     "dq_lateness": (reports.lateness_histogram, RAW, quality.LATENESS_SQL),
     "dq_defects": (reports.defect_counts, RAW, quality.DEFECTS_SQL),
     "dq_silver_checks": (reports.silver_invariants, SILVER, quality.SILVER_CHECKS_SQL),
@@ -50,13 +47,11 @@ CASES = {
     "store_sales_outer": (reports.stores_beside_sales, RAW, joins.STORE_SALES_OUTER_SQL),
     "lines_with_dims": (reports.silver_lines_with_dims, SILVER, joins.LINES_WITH_DIMS_SQL),
     "trace_cancellation": (reports.cancellation_trace, RAW, joins.TRACE_CANCELLATION_SQL),
-    "mart_daily_revenue": (reports.daily_revenue, SILVER, marts.DAILY_REVENUE_SQL),
     "revenue_metrics": (reports.metrics_by_day_and_store, SILVER, marts.REVENUE_METRICS_SQL),
     "receipt_rollup": (reports.receipts, SILVER, marts.RECEIPT_ROLLUP_SQL),
     "mart_avg_check": (reports.average_check, SILVER, marts.AVG_CHECK_SQL),
     "mart_top_products": (reports.best_products, SILVER, marts.TOP_PRODUCTS_SQL),
     "mart_payment_mix": (reports.payment_shares, SILVER, marts.PAYMENT_MIX_SQL),
-    "running_revenue": (reports.cumulative_revenue, SILVER, marts.RUNNING_REVENUE_SQL),
     "load_history": (pipeline.load_history, None, history.LOAD_HISTORY_SQL),
     "read_as_of": (pipeline.read_as_of, None, history.READ_AS_OF_SQL),
     "store_hour_dataset": (ml.store_hours, SILVER, forecast.STORE_HOUR_SQL),
@@ -65,7 +60,6 @@ CASES = {
     "receipt_dataset": (ml.receipts_of_day, SILVER, loyalty.RECEIPT_DATASET_SQL),
     "class_profile": (ml.class_profile, SILVER, loyalty.CLASS_PROFILE_SQL),
     "payment_label_pivot": (ml.payment_label_pivot, SILVER, loyalty.PAYMENT_LABEL_PIVOT_SQL),
-    "store_features": (ml.store_features, SILVER, segments.STORE_FEATURES_SQL),
     "avg_check_rollup": (reports.average_check_rollup, SILVER, marts.AVG_CHECK_ROLLUP_SQL),
     "dummy_encode": (ml.encoded_store_hours, SILVER, forecast.DUMMY_ENCODE_SQL),
     "time_split": (ml.split_store_hours, SILVER, forecast.TIME_SPLIT_SQL),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests.golden import ROWS, golden_stores, golden_till
@@ -10,7 +12,7 @@ from tillflow.operators import history
 from tillflow.operators.bronze import raw_layer
 from tillflow.operators.silver import build_silver
 from tillflow.plans import pipeline
-from tillflow.plans.silver_merge import SilverStore, read_silver, refresh_silver
+from tillflow.plans.silver_merge import SilverStore, on_dates, read_silver, refresh_silver
 from tillflow.session import new_workspace
 from tillflow.sources.tables import Tables
 
@@ -78,3 +80,11 @@ def test_read_as_of_total_matches_load_history(spark, tiny):
     for load_id in (1, 20, max(hist)):
         assert history.read_as_of(t.till, load_id).count() == hist[load_id]
     assert history.read_as_of(t.till, 0).count() == 0
+
+
+def test_a_merge_reads_only_the_dates_it_needs(spark, capsys):
+    store = SilverStore(new_workspace(spark, "t-prune"))
+    refresh_silver(spark, golden_till(spark), golden_stores(spark), store)
+    on_dates(read_silver(spark, store), [dt.date(2026, 9, 4)]).explain()
+    filters = capsys.readouterr().out.split("PartitionFilters:")[1].split("PushedFilters")[0]
+    assert "2026-09-04" in filters

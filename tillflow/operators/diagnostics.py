@@ -9,18 +9,3 @@ from pyspark.sql import functions as F
 def partition_row_counts(df: DataFrame) -> DataFrame:
     """Rows per execution partition of ``df`` (one partial count per task, then merged)."""
     return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
-
-
-def multiples_count(spark, n: int = 1_000_000, partitions: int = 8, k: int = 3) -> int:
-    """Count the multiples of ``k`` in ``0..n-1`` spread over ``partitions`` tasks.
-
-    A cluster check: every executor takes part and the answer is known in advance.
-    """
-    return spark.range(0, n, 1, partitions).where(F.col("id") % k == 0).count()
-
-
-def run_record(spark, rows_counted: int) -> DataFrame:
-    """One timestamped row for a check's run log; appending it again adds another row."""
-    return spark.createDataFrame([(rows_counted,)], "rows_counted bigint").select(
-        F.current_timestamp().cast("timestamp_ntz").alias("run_ts"), "rows_counted"
-    )

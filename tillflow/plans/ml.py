@@ -233,9 +233,11 @@ def retrain(
         "reporting_ml_segment_profile",
         location=f"{root}/reporting/ml_segment_profile",
     )
+    # Read once, so that the returned row has the time of the logged one.
+    trained_at = spark.range(1).select(F.current_timestamp().cast("timestamp_ntz")).first()[0]
     run = spark.createDataFrame(
-        [(dt.date.fromisoformat(model_date), k, feats.count(), round(score, 4), path, None)], segments.RUN_LOG_SCHEMA
-    ).withColumn("trained_at", F.current_timestamp().cast("timestamp_ntz"))
+        [(dt.date.fromisoformat(model_date), k, feats.count(), round(score, 4), path, trained_at)], segments.RUN_LOG_SCHEMA
+    )
     append(run, "reporting_ml_runs", location=f"{root}/reporting/ml_runs")
     return {"model": model, "clustered": clustered, "segments": seg, "path": path, "run": run, "silhouette": score}
 

@@ -18,6 +18,8 @@ The job is a single writer; a failed run is repaired by running it again.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,56 +57,43 @@ def read_silver(spark: SparkSession, store: SilverStore) -> DataFrame:
     return read_parquet_or_empty(spark, store.silver, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
-# Up to this many cancel ids left over after the near-date search are pushed to the scan
-# as an IN filter; beyond it the rest of silver is searched with a semi-join.
-MAX_PUSHED_IDS = 1_000
+def on_dates(silver: DataFrame, dates: list) -> DataFrame:
+    """Silver rows of the given dates. As literals, they prune the scan to those partitions."""
+    return silver.where(F.col("event_date").isin(sorted(dates))) if dates else silver.limit(0)
 
 
-def sales_to_flag(existing: DataFrame, new_cancels: DataFrame, cancel_dates: DataFrame | None = None) -> DataFrame:
+def sales_to_flag(existing: DataFrame, new_cancels: DataFrame, cancel_dates: list, arriving: DataFrame) -> DataFrame:
     """``(event_id, event_date)`` of live silver sales that the new cancel ids name.
 
-    A cancel normally follows its sale within minutes, so the sale is looked up first in
-    the cancels' own dates and the day before: a semi-join that reads only those date
-    partitions. Ids not found there may still name a sale of any other date, so they are
-    then searched across all of silver, as a pushed ``IN`` filter while few (silver files
-    are sorted by ``event_id`` within each date, so row-group statistics skip most of
-    them) or as a semi-join otherwise. When every id is found near its cancel, the rest
-    of silver is not read at all.
+    A cancel follows its sale within minutes, so the sale is looked up in the cancels' own
+    dates and the day before. Ids found neither there nor among the ``arriving`` events may
+    name a sale of any date: only then is the rest of silver searched, by a semi-join.
     """
-    live = existing.where((F.col("operation_type") == SALE) & ~F.col("is_cancelled"))
-    ids = new_cancels.select("sale_event_id")
-    if cancel_dates is None:
-        near = live.limit(0).select("event_id", "event_date")
-    else:
-        days = cancel_dates.select(F.col("event_date")).union(
-            cancel_dates.select(F.date_sub("event_date", 1).alias("event_date"))
-        ).distinct()
-        near = (
-            live.join(F.broadcast(days), "event_date", "left_semi")
-            .join(ids, live["event_id"] == ids["sale_event_id"], "left_semi")
-            .select("event_id", "event_date")
-        )
-    rest = ids.join(near.select(F.col("event_id").alias("sale_event_id")), "sale_event_id", "left_anti")
-    left = [r[0] for r in rest.limit(MAX_PUSHED_IDS + 1).collect()]
-    if not left:
+    live = existing.where((F.col("operation_type") == SALE) & ~F.col("is_cancelled")).select("event_id", "event_date")
+    ids = new_cancels.select(F.col("sale_event_id").alias("event_id"))
+    days = {d - dt.timedelta(days=n) for d in cancel_dates for n in (0, 1)}
+    near = on_dates(live, list(days)).join(ids, "event_id", "left_semi")
+    rest = ids.join(near, "event_id", "left_anti").join(arriving, "event_id", "left_anti")
+    if rest.isEmpty():
         return near
-    if len(left) <= MAX_PUSHED_IDS:
-        far = live.where(F.col("event_id").isin(left)).select("event_id", "event_date")
-    else:
-        far = live.join(rest, live["event_id"] == rest["sale_event_id"], "left_semi").select("event_id", "event_date")
-    return near.unionByName(far).distinct()
+    return near.unionByName(live.join(rest, "event_id", "left_semi")).distinct()
 
 
-def refresh_silver(spark: SparkSession, batch_rows: DataFrame, stores: DataFrame, store: SilverStore) -> dict:
-    """Merge raw-layer rows into silver; returns counts of what changed."""
+def refresh_silver(
+    spark: SparkSession, batch_rows: DataFrame, stores: DataFrame, store: SilverStore, announce: Callable[[list], None] | None = None
+) -> dict:
+    """Merge raw-layer rows into silver; returns counts of what changed.
+
+    ``announce`` gets the dates that are about to change, before anything is written.
+    """
     events = dedup_events(clean_valid(batch_rows, stores)).persist()
     try:
-        return _merge(spark, events, store)
+        return _merge(spark, events, store, announce)
     finally:
         events.unpersist()
 
 
-def _merge(spark: SparkSession, events: DataFrame, store: SilverStore) -> dict:
+def _merge(spark: SparkSession, events: DataFrame, store: SilverStore, announce: Callable[[list], None] | None) -> dict:
     new_cancels = batch_cancels(events)
     known_cancels = read_parquet_or_empty(spark, store.cancels, CANCELS_SCHEMA)
     fresh_cancels = new_cancels.join(known_cancels, "sale_event_id", "left_anti")
@@ -113,16 +102,12 @@ def _merge(spark: SparkSession, events: DataFrame, store: SilverStore) -> dict:
 
     existing = read_silver(spark, store)
     batch = batch_events(events)
-    batch_dates = batch.select("event_date").distinct()
-    present = existing.join(F.broadcast(batch_dates), "event_date", "left_semi").select("event_id")
+    cancels = (F.col("operation_type") == CANCEL) & F.col("ref_event_id").isNotNull()
+    # Dates are bounded by the calendar, safe to collect.
+    days = events.groupBy(F.to_date("event_ts").alias("day")).agg(F.max(cancels).alias("cancels")).collect()
+    present = on_dates(existing, [r["day"] for r in days]).select("event_id")
     inserts = apply_cancels(batch.join(present, "event_id", "left_anti"), all_cancels).persist()
-
-    cancel_dates = (
-        events.where((F.col("operation_type") == CANCEL) & F.col("ref_event_id").isNotNull())
-        .select(F.to_date("event_ts").alias("event_date"))
-        .distinct()
-    )
-    flags = sales_to_flag(existing, new_cancels, cancel_dates)
+    flags = sales_to_flag(existing, new_cancels, [r["day"] for r in days if r["cancels"]], batch.select("event_id"))
     # One row per affected date and kind: bounded by the calendar, safe to collect.
     per_date = (
         inserts.select("event_date", F.lit("insert").alias("kind"))
@@ -138,8 +123,9 @@ def _merge(spark: SparkSession, events: DataFrame, store: SilverStore) -> dict:
         inserts.unpersist()
         return {"inserted": 0, "flagged": 0, "dates": 0, "changed_dates": []}
 
-    affected = spark.createDataFrame([(d,) for d in dates], "event_date date")
-    kept = apply_cancels(existing.join(F.broadcast(affected), "event_date", "left_semi"), new_cancels)
+    if announce:
+        announce(dates)
+    kept = apply_cancels(on_dates(existing, dates), new_cancels)
     # Written without clustering by date, which would put a whole day in one task.
     (
         kept.unionByName(inserts.select(*SILVER_COLUMNS))
