@@ -73,7 +73,16 @@ def with_token_count(docs: DataFrame, tokenizer_file: str, text_col: str = "text
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         spec, table = shared.value
-        lengths = BoundedCache(lambda word: _length(spec, word), start=table)
+
+        def length(word: str) -> int:
+            # The tokenizer ignores letter case and parts letters from signs, so most new words are known ones in disguise.
+            if word.isascii() and (small := word.lower()) != word:
+                return lengths[small]
+            if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+                return lengths[word[:-1]] + lengths[word[-1]]
+            return _length(spec, word)
+
+        lengths = BoundedCache(length, start=table)
 
         def count(text: str | None) -> int:
             if not text:
