@@ -35,6 +35,12 @@ def _length(spec: str, text: str) -> int:
     return len(_tokenizer(spec).encode(text, add_special_tokens=False).ids)
 
 
+def _adds_up(spec: str) -> bool:
+    """Whether a text's ids are those of its words in a row, whatever their letter case and the signs after them."""
+    whole, *parts = (_tokenizer(spec).encode(t, add_special_tokens=False).ids for t in ("Two cats, one DOG.", "two", "cats", ",", "one", "dog", "."))
+    return whole == sum(parts, [])
+
+
 def frequent_words(docs: DataFrame, text_col: str = "text", n: int = FREQUENT) -> list[str]:
     """The ``n`` most frequent words, counted over all texts.
 
@@ -59,13 +65,15 @@ def frequent_words(docs: DataFrame, text_col: str = "text", n: int = FREQUENT) -
 def with_token_count(docs: DataFrame, tokenizer_file: str, text_col: str = "text", into: str = "n_tokens") -> DataFrame:
     """The rows with the number of tokens of each whole text; null counts as empty.
 
-    Counts equal the tokenizer's own, special strings inside texts included. All other
-    columns stay; an earlier column named ``into`` is replaced. Empty tables stay empty.
+    Counts equal the tokenizer's own, special strings inside texts included. Texts are encoded
+    whole if the tokenizer minds letter case or the words beside a word. All other columns
+    stay; an earlier column named ``into`` is replaced. Empty tables stay empty.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = f.read()
     special = [t["content"] for t in _special(spec)]
-    table = dict.fromkeys(frequent_words(docs, text_col))
+    apart = _adds_up(spec)
+    table = dict.fromkeys(frequent_words(docs, text_col) if apart else ())
     for word in table:
         table[word] = _length(spec, word)
     shared = docs.sparkSession.sparkContext.broadcast((spec, table))
@@ -87,7 +95,7 @@ def with_token_count(docs: DataFrame, tokenizer_file: str, text_col: str = "text
         def count(text: str | None) -> int:
             if not text:
                 return 0
-            if any(s in text for s in special) or any(c in text for c in ODD_SPACES):
+            if not apart or any(s in text for s in special) or any(c in text for c in ODD_SPACES):
                 return _length(spec, text)
             return sum(map(lengths.__getitem__, text.split()))
 
