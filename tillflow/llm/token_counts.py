@@ -31,13 +31,13 @@ def _tokenizer(spec: str):
     return Tokenizer.from_str(spec)
 
 
-def _length(spec: str, text: str) -> int:
-    return len(_tokenizer(spec).encode(text, add_special_tokens=False).ids)
+def _length(tokenizer, text: str) -> int:
+    return len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def _adds_up(spec: str) -> bool:
+def _adds_up(tokenizer) -> bool:
     """Whether a text's ids are those of its words in a row, whatever their letter case and the signs after them."""
-    whole, *parts = (_tokenizer(spec).encode(t, add_special_tokens=False).ids for t in ("Two cats, one DOG.", "two", "cats", ",", "one", "dog", "."))
+    whole, *parts = (tokenizer.encode(t, add_special_tokens=False).ids for t in ("Two cats, one DOG.", "two", "cats", ",", "one", "dog", "."))
     return whole == sum(parts, [])
 
 
@@ -72,15 +72,18 @@ def with_token_count(docs: DataFrame, tokenizer_file: str, text_col: str = "text
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = f.read()
     special = [t["content"] for t in _special(spec)]
-    apart = _adds_up(spec)
+    tokenizer = _tokenizer(spec)
+    apart = _adds_up(tokenizer)
     table = dict.fromkeys(frequent_words(docs, text_col) if apart else ())
     for word in table:
-        table[word] = _length(spec, word)
+        table[word] = _length(tokenizer, word)
     shared = docs.sparkSession.sparkContext.broadcast((spec, table))
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         spec, table = shared.value
+        # Looked up once a task: each lookup may compare the whole file's text.
+        tokenizer = _tokenizer(spec)
 
         def length(word: str) -> int:
             # The tokenizer ignores letter case and parts letters from signs, so most new words are known ones in disguise.
@@ -88,7 +91,7 @@ def with_token_count(docs: DataFrame, tokenizer_file: str, text_col: str = "text
                 return lengths[small]
             if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
                 return lengths[word[:-1]] + lengths[word[-1]]
-            return _length(spec, word)
+            return _length(tokenizer, word)
 
         lengths = BoundedCache(length, start=table)
 
@@ -96,7 +99,7 @@ def with_token_count(docs: DataFrame, tokenizer_file: str, text_col: str = "text
             if not text:
                 return 0
             if not apart or any(s in text for s in special) or any(c in text for c in ODD_SPACES):
-                return _length(spec, text)
+                return _length(tokenizer, text)
             return sum(map(lengths.__getitem__, text.split()))
 
         for texts in batches:
