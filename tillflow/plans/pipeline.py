@@ -17,7 +17,7 @@ from tillflow.functions.timecols import ntz_literal
 from tillflow.operators import history, marts
 from tillflow.operators.bronze import deliveries, raw_layer
 from tillflow.operators.silver import build_silver
-from tillflow.plans.silver_merge import SilverStore, read_silver, refresh_silver
+from tillflow.plans.silver_merge import SilverStore, on_dates, read_silver, refresh_silver
 from tillflow.schemas import TILL_COLUMNS
 from tillflow.session import new_workspace
 from tillflow.sources.feed_csv import write_hourly_feed
@@ -76,23 +76,23 @@ def silver_hour_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Apply deliveries one at a time in arrival order; silver's size and revenue after each.
 
     The loop runs over the list of deliveries (a few per hour of the calendar); every step
-    is a distributed merge followed by one aggregate over silver.
+    is a distributed merge followed by one aggregate over the dates that it changed.
     """
     t = Tables(spark, folder)
     store = SilverStore(new_workspace(spark, "silver-replay"))
     steps = deliveries(t.till).orderBy("load_id").collect()
-    out = []
+    out, totals = [], {}
     for d in steps:
         rows = t.till.where(
             (F.col("file_hour") == ntz_literal(d["file_hour"])) & (F.col("delivered_at") == ntz_literal(d["delivered_at"]))
         )
-        refresh_silver(spark, rows.select(*TILL_COLUMNS), t.stores, store)
-        s = read_silver(spark, store).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("is_cancelled")).alias("c"),
-            M.net_kop().alias("kop"),
-        ).first()
-        out.append((d["delivered_at"], d["file_hour"], s["n"], s["c"], s["kop"] or 0))
+        changed = refresh_silver(spark, rows.select(*TILL_COLUMNS), t.stores, store)["changed_dates"]
+        if changed:
+            per_date = on_dates(read_silver(spark, store), changed).groupBy("event_date").agg(
+                F.count(F.lit(1)), F.count_if(F.col("is_cancelled")), F.coalesce(M.net_kop(), F.lit(0))
+            )
+            totals.update({day: numbers for day, *numbers in per_date.collect()})
+        out.append((d["delivered_at"], d["file_hour"], *(sum(n[i] for n in totals.values()) for i in range(3))))
     return spark.createDataFrame(out, HOUR_BY_HOUR_SCHEMA)
 
 

@@ -3,8 +3,8 @@
 A refresh takes a batch of raw-layer rows (the hours just loaded) and:
 
 1. validates every operation type, then collapses copies to one row per event;
-2. appends the batch's valid cancel ids to a cancel-id table kept beside silver, so a
-   cancel loaded before its sale still applies when the sale arrives;
+2. keeps valid cancel ids whose sale hasn't arrived yet in a small table beside silver, so
+   such a cancel still applies when the sale arrives;
 3. inserts only events not yet in silver (an event's date is fixed by its timestamp, so
    the lookup reads only the batch's date partitions);
 4. flags sales already in silver that the batch cancels, wherever their date is;
@@ -40,7 +40,7 @@ CANCELS_SCHEMA = T.StructType([T.StructField("sale_event_id", T.LongType(), True
 
 @dataclass(frozen=True)
 class SilverStore:
-    """Where silver and its cancel ids live."""
+    """Where silver and the cancel ids that wait for their sale live."""
 
     root: str
 
@@ -62,21 +62,24 @@ def on_dates(silver: DataFrame, dates: list) -> DataFrame:
     return silver.where(F.col("event_date").isin(sorted(dates))) if dates else silver.limit(0)
 
 
-def sales_to_flag(existing: DataFrame, new_cancels: DataFrame, cancel_dates: list, arriving: DataFrame) -> DataFrame:
-    """``(event_id, event_date)`` of live silver sales that the new cancel ids name.
+def cancelled_sales(existing: DataFrame, new_cancels: DataFrame, cancel_dates: list, arriving: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``(event_id, event_date)`` of live silver sales that the new cancel ids name, and the ids that name no sale yet.
 
     A cancel follows its sale within minutes, so the sale is looked up in the cancels' own
     dates and the day before. Ids found neither there nor among the ``arriving`` events may
     name a sale of any date: only then is the rest of silver searched, by a semi-join.
     """
-    live = existing.where((F.col("operation_type") == SALE) & ~F.col("is_cancelled")).select("event_id", "event_date")
+    sales = existing.where(F.col("operation_type") == SALE).select("event_id", "event_date", "is_cancelled")
+    live = ~F.col("is_cancelled")
     ids = new_cancels.select(F.col("sale_event_id").alias("event_id"))
     days = {d - dt.timedelta(days=n) for d in cancel_dates for n in (0, 1)}
-    near = on_dates(live, list(days)).join(ids, "event_id", "left_semi")
+    near = on_dates(sales, list(days)).join(ids, "event_id", "left_semi")
     rest = ids.join(near, "event_id", "left_anti").join(arriving, "event_id", "left_anti")
-    if rest.isEmpty():
-        return near
-    return near.unionByName(live.join(rest, "event_id", "left_semi")).distinct()
+    if not days or rest.isEmpty():
+        return near.where(live).drop("is_cancelled"), None
+    far = sales.join(rest, "event_id", "left_semi")
+    early = rest.join(far, "event_id", "left_anti").select(F.col("event_id").alias("sale_event_id"))
+    return near.unionByName(far).where(live).drop("is_cancelled"), early
 
 
 def refresh_silver(
@@ -95,19 +98,17 @@ def refresh_silver(
 
 def _merge(spark: SparkSession, events: DataFrame, store: SilverStore, announce: Callable[[list], None] | None) -> dict:
     new_cancels = batch_cancels(events)
-    known_cancels = read_parquet_or_empty(spark, store.cancels, CANCELS_SCHEMA)
-    fresh_cancels = new_cancels.join(known_cancels, "sale_event_id", "left_anti")
-    fresh_cancels.write.mode("append").parquet(store.cancels)
-    all_cancels = read_parquet_or_empty(spark, store.cancels, CANCELS_SCHEMA).distinct()
-
+    waiting = read_parquet_or_empty(spark, store.cancels, CANCELS_SCHEMA)
     existing = read_silver(spark, store)
     batch = batch_events(events)
     cancels = (F.col("operation_type") == CANCEL) & F.col("ref_event_id").isNotNull()
     # Dates are bounded by the calendar, safe to collect.
     days = events.groupBy(F.to_date("event_ts").alias("day")).agg(F.max(cancels).alias("cancels")).collect()
     present = on_dates(existing, [r["day"] for r in days]).select("event_id")
-    inserts = apply_cancels(batch.join(present, "event_id", "left_anti"), all_cancels).persist()
-    flags = sales_to_flag(existing, new_cancels, [r["day"] for r in days if r["cancels"]], batch.select("event_id"))
+    inserts = apply_cancels(batch.join(present, "event_id", "left_anti"), new_cancels.union(waiting).distinct()).persist()
+    flags, early = cancelled_sales(existing, new_cancels, [r["day"] for r in days if r["cancels"]], batch.select("event_id"))
+    if early is not None:
+        early.join(waiting, "sale_event_id", "left_anti").write.mode("append").parquet(store.cancels)
     # One row per affected date and kind: bounded by the calendar, safe to collect.
     per_date = (
         inserts.select("event_date", F.lit("insert").alias("kind"))
