@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,6 +161,34 @@ def score(model, features: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
+def _card_receipts(receipts: DataFrame) -> DataFrame:
+    """Receipts that can say something about cards: only members pay with ``BONUS``."""
+    return receipts.where(F.col("discount_pct").isNotNull() & (F.col("payment_method") != "BONUS"))
+
+
+def fit_card_model(receipts: DataFrame) -> PipelineModel:
+    """Logistic model of membership with its category encoding, without penalty, fit on all receipts given."""
+    categories = ["payment_method", "format"]
+    indexed, encoded = [f"{c}_index" for c in categories], [f"{c}_vec" for c in categories]
+    stages = [
+        # Receipts whose category the fit hasn't seen are left out when scoring.
+        StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="skip"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded),
+        VectorAssembler(inputCols=[*NUMERIC, *encoded], outputCol="fv"),
+        LogisticRegression(featuresCol="fv", labelCol="label", probabilityCol="p", regParam=0.0, maxIter=500, tol=1e-10),
+    ]
+    return Pipeline(stages=stages).fit(_card_receipts(receipts))
+
+
+def card_offers(model: PipelineModel, silver: DataFrame, stores: DataFrame, day: str) -> DataFrame:
+    """Anonymous receipts of ``day`` with the chance that a member bought them; over 0.5 is an offer."""
+    lines = live_sales(silver, day).join(stores.select("store_id", "format"), "store_id")
+    anonymous = lines.groupBy(*KEY).agg(F.count("customer_id").alias("_known")).where("_known = 0").select(*KEY)
+    receipts = _card_receipts(receipt_dataset(silver, stores, day)).where("label = 0").join(anonymous, KEY)
+    p1 = vector_to_array("p")[1]
+    return model.transform(receipts).select(*KEY, p1.alias("probability"), (p1 > 0.5).alias("offer"))
+
+
 def logistic_coefficients(model, enc: Encoding, spark: SparkSession) -> DataFrame:
     rows = [(i, n, float(c)) for i, (n, c) in enumerate(zip(feature_names(enc), model.coefficients))]
     return spark.createDataFrame(rows, "position int, feature string, coefficient double")

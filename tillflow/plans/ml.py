@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -286,3 +287,17 @@ def silhouette_trend(spark: SparkSession, folder: str) -> DataFrame:
     log = out["run"].sparkSession.table("reporting_ml_runs")
     mine = log.where(F.col("model_path").startswith(root))
     return segments.silhouette_trend(mine)
+
+
+def shift_forecast(spark: SparkSession, folder: str, day: str = "2026-09-21") -> DataFrame:
+    """Expected revenue of each store and trading hour of a coming day, to plan cashier shifts."""
+    return forecast.shift_forecast(store_hours(spark, folder).persist(), Tables(spark, folder).stores, day)
+
+
+def loyalty_card_offers(spark: SparkSession, folder: str, day: str = loyalty.DEFAULT_DAY) -> DataFrame:
+    """Fit on one day's receipts, save the model, and score the next day's anonymous ones with the saved model."""
+    stores, silver = Tables(spark, folder).stores, _silver(spark, folder)
+    path = f"{new_workspace(spark, 'card-model')}/model"
+    loyalty.fit_card_model(loyalty.receipt_dataset(silver, stores, day)).write().save(path)
+    next_day = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
+    return loyalty.card_offers(PipelineModel.load(path), silver, stores, next_day)

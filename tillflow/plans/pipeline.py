@@ -7,18 +7,20 @@ state unless a caller passes the same store.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.functions import metrics as M
 from tillflow.functions.timecols import ntz_literal
 from tillflow.operators import history, marts
-from tillflow.operators.bronze import deliveries, raw_layer
-from tillflow.operators.silver import build_silver
+from tillflow.operators.bronze import deliveries, raw_layer, with_lineage
+from tillflow.operators.silver import build_silver, clean_valid
+from tillflow.plans.ingest import now_ntz, write_bronze_hours
 from tillflow.plans.silver_merge import SilverStore, on_dates, read_silver, refresh_silver
-from tillflow.schemas import TILL_COLUMNS
+from tillflow.plans.silver_rebuild import ONE_DAY, apply_redeliveries, rebuild_dates, write_silver
 from tillflow.session import new_workspace
 from tillflow.sources.feed_csv import write_hourly_feed
 from tillflow.sources.publish import publish, read_published
@@ -75,24 +77,42 @@ HOUR_BY_HOUR_SCHEMA = T.StructType(
 def silver_hour_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Apply deliveries one at a time in arrival order; silver's size and revenue after each.
 
-    The loop runs over the list of deliveries (a few per hour of the calendar); every step
-    is a distributed merge followed by one aggregate over the dates that it changed.
+    The feed's valid rows are first laid out by event date, each with the time when a later delivery of
+    its hour replaces it. After each delivery, the dates that it touches are rebuilt from the
+    rows that count at that time, and only their totals are taken again. The loop runs over the
+    list of deliveries (a few per hour of the calendar).
     """
     t = Tables(spark, folder)
-    store = SilverStore(new_workspace(spark, "silver-replay"))
-    steps = deliveries(t.till).orderBy("load_id").collect()
+    root = new_workspace(spark, "silver-replay")
+    store, feed = SilverStore(root), f"{root}/feed"
+    cancels = F.max(F.col("operation_type") == M.CANCEL).alias("cancels")
+    per_day = t.till.groupBy("file_hour", "delivered_at", F.to_date("event_ts").alias("day")).agg(cancels)
+    touched = defaultdict(set)
+    for r in sorted(per_day.collect(), key=lambda r: (r["file_hour"], r["delivered_at"])):
+        touched[r["file_hour"], r["delivered_at"]] |= {r["day"]} | ({r["day"] - ONE_DAY} if r["cancels"] else set())
+    hours = defaultdict(set)
+    for (hour, _), days in touched.items():  # a redelivery also touches the dates of the copies that it replaces
+        days |= hours[hour]
+        hours[hour] |= days
+
+    later = F.lead("delivered_at").over(Window.partitionBy("file_hour").orderBy("delivered_at")).alias("replaced_at")
+    times = F.broadcast(deliveries(t.till).select("file_hour", "delivered_at", later))
+    dated = clean_valid(t.till, t.stores).join(times, ["file_hour", "delivered_at"]).withColumn("day", F.to_date("event_ts"))
+    dated.write.partitionBy("day").parquet(feed)
+    laid_out = spark.read.parquet(feed)
+
     out, totals = [], {}
-    for d in steps:
-        rows = t.till.where(
-            (F.col("file_hour") == ntz_literal(d["file_hour"])) & (F.col("delivered_at") == ntz_literal(d["delivered_at"]))
+    for hour, at in sorted(touched, key=lambda d: (d[1], d[0])):
+        now, dates = ntz_literal(at), sorted(touched[hour, at])
+        near = laid_out.where(F.col("day").isin(sorted({d + n * ONE_DAY for d in dates for n in (0, 1)})))
+        valid = near.where((F.col("delivered_at") <= now) & (F.col("replaced_at").isNull() | (F.col("replaced_at") > now)))
+        rebuild_dates(valid, store, dates)
+        totals.update(dict.fromkeys(dates, (0, 0, 0)))
+        per_date = on_dates(read_silver(spark, store), dates).groupBy("event_date").agg(
+            F.count(F.lit(1)), F.count_if(F.col("is_cancelled")), F.coalesce(M.net_kop(), F.lit(0))
         )
-        changed = refresh_silver(spark, rows.select(*TILL_COLUMNS), t.stores, store)["changed_dates"]
-        if changed:
-            per_date = on_dates(read_silver(spark, store), changed).groupBy("event_date").agg(
-                F.count(F.lit(1)), F.count_if(F.col("is_cancelled")), F.coalesce(M.net_kop(), F.lit(0))
-            )
-            totals.update({day: numbers for day, *numbers in per_date.collect()})
-        out.append((d["delivered_at"], d["file_hour"], *(sum(n[i] for n in totals.values()) for i in range(3))))
+        totals.update({day: numbers for day, *numbers in per_date.collect()})
+        out.append((at, hour, *(sum(n[i] for n in totals.values()) for i in range(3))))
     return spark.createDataFrame(out, HOUR_BY_HOUR_SCHEMA)
 
 
@@ -168,3 +188,75 @@ def published_top_products(spark: SparkSession, folder: str) -> DataFrame:
 def published_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return _published(spark, marts.payment_mix(_silver(spark, folder), t.stores), "mart_payment_mix")
+
+
+MARTS = ("mart_daily_revenue", "mart_avg_check", "mart_top_products", "mart_payment_mix")
+
+
+def publish_marts(silver: DataFrame, t: Tables) -> DataFrame:
+    """Publish all four marts from a stored silver table; rows and revenue of each as published."""
+    spark = silver.sparkSession
+    frames = (
+        marts.daily_revenue(silver, t.stores),
+        marts.avg_check(silver, t.stores),
+        marts.top_products(silver, t.products, t.categories),
+        marts.payment_mix(silver, t.stores),
+    )
+    report = []
+    for name, frame in zip(MARTS, frames, strict=True):
+        table = _published(spark, frame, name)
+        revenue = F.coalesce(F.sum("revenue_rub"), F.lit(0)) if "revenue_rub" in table.columns else F.lit(None)
+        report.append((name, *table.agg(F.count(F.lit(1)), revenue.cast("decimal(18,2)")).first()))
+    return spark.createDataFrame(report, "mart string, rows bigint, revenue_rub decimal(18,2)")
+
+
+def daily_publishing(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily reporting job: store silver once, then publish every mart from it."""
+    store = SilverStore(new_workspace(spark, "silver"))
+    write_silver(_silver(spark, folder), store)
+    return publish_marts(read_silver(spark, store), Tables(spark, folder))
+
+
+def _redeliver(t: Tables, bronze_path: str, store: SilverStore) -> None:
+    """Apply the hours delivered once more, unless the feed holds a later delivery of the hour."""
+    key = ["file_hour", "delivered_at"]
+    rows = t.redelivered_ops.unionByName(t.till.select(*t.redelivered_ops.columns))
+    again = t.redelivered_files.select(*key).union(t.redelivered_ops.select(*key)).distinct()
+    last = rows.select(*key).union(again).groupBy("file_hour").agg(F.max("delivered_at").alias("delivered_at"))
+    # One row per redelivered hour: bounded by the calendar, safe to collect and broadcast.
+    chosen = last.join(again, key, "left_semi")
+    hours = [r["file_hour"] for r in chosen.collect()]
+    apply_redeliveries(t.spark, rows.join(F.broadcast(chosen), key, "left_semi"), hours, t.stores, bronze_path, store)
+
+
+def _loaded(spark: SparkSession, folder: str) -> tuple[str, SilverStore]:
+    """The folder's feed loaded into a fresh raw layer and silver table."""
+    t, root = Tables(spark, folder), new_workspace(spark, "redelivery")
+    bronze_path, store = f"{root}/bronze", SilverStore(root)
+    write_bronze_hours(with_lineage(raw_layer(t.till), F.col("file_hour"), now_ntz()), bronze_path)
+    write_silver(_silver(spark, folder), store)
+    return bronze_path, store
+
+
+def redelivered_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver after hours were delivered again with fewer rows, or with none."""
+    bronze_path, store = _loaded(spark, folder)
+    _redeliver(Tables(spark, folder), bronze_path, store)
+    return read_silver(spark, store)
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Days and regions whose published revenue or receipts change when hours are delivered again.
+
+    The published mart holds the new figures afterwards.
+    """
+    t, key = Tables(spark, folder), ["event_date", "region"]
+    bronze_path, store = _loaded(spark, folder)
+    published = _published(spark, marts.daily_revenue(read_silver(spark, store), t.stores), "mart_daily_revenue")
+    before = published.select(*key, F.col("revenue_rub").alias("revenue_before_rub"), F.col("receipts").alias("receipts_before")).checkpoint()
+    _redeliver(t, bronze_path, store)
+    published = _published(spark, marts.daily_revenue(read_silver(spark, store), t.stores), "mart_daily_revenue")
+    after = published.select(*key, F.col("revenue_rub").alias("revenue_after_rub"), F.col("receipts").alias("receipts_after"))
+    same = F.col("revenue_before_rub").eqNullSafe(F.col("revenue_after_rub")) & F.col("receipts_before").eqNullSafe(F.col("receipts_after"))
+    columns = [*key, "revenue_before_rub", "revenue_after_rub", "receipts_before", "receipts_after"]
+    return before.join(after, key, "full").where(~same).select(*columns).checkpoint()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators import explore, joins, marts, quality
+from tillflow.operators import explore, joins, marts, quality, shoppers
 from tillflow.operators.bronze import raw_layer
 from tillflow.operators.diagnostics import partition_row_counts
 from tillflow.operators.silver import batch_cancels, build_silver, clean_valid, dedup_events, live_sales
@@ -232,3 +232,13 @@ def check_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def raw_partition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per execution partition of the raw layer."""
     return partition_row_counts(_raw(spark, folder))
+
+
+def customer_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Known customers scored by how recently, how often and for how much they buy."""
+    return shoppers.customer_value(_silver(spark, folder))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the five products most often on the same receipt."""
+    return shoppers.bought_together(_silver(spark, folder))

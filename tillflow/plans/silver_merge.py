@@ -54,7 +54,7 @@ class SilverStore:
 
 
 def read_silver(spark: SparkSession, store: SilverStore) -> DataFrame:
-    return read_parquet_or_empty(spark, store.silver, SILVER_SCHEMA).select(*SILVER_COLUMNS)
+    return read_parquet_or_empty(spark, store.silver, SILVER_SCHEMA).select(*SILVER_COLUMNS).where(F.col("event_id").isNotNull())
 
 
 def on_dates(silver: DataFrame, dates: list) -> DataFrame:

@@ -38,3 +38,11 @@ class Tables:
     @property
     def products(self) -> DataFrame:
         return read_table(self.spark, self.folder, "products")
+
+    @property
+    def redelivered_files(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "redelivered_files")
+
+    @property
+    def redelivered_ops(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "redelivered_ops")
