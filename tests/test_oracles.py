@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from tillflow.models import forecast, loyalty, segments
-from tillflow.operators import explore, history, joins, marts, quality
+from tillflow.operators import explore, history, joins, marts, quality, shoppers
 from tillflow.operators.silver import (
     BATCH_CANCELS_SQL,
     CLEAN_VALID_SQL,
@@ -52,6 +52,8 @@ CASES = {
     "mart_avg_check": (reports.average_check, SILVER, marts.AVG_CHECK_SQL),
     "mart_top_products": (reports.best_products, SILVER, marts.TOP_PRODUCTS_SQL),
     "mart_payment_mix": (reports.payment_shares, SILVER, marts.PAYMENT_MIX_SQL),
+    "customer_value": (reports.customer_value, SILVER, shoppers.CUSTOMER_VALUE_SQL),
+    "bought_together": (reports.bought_together, SILVER, shoppers.BOUGHT_TOGETHER_SQL),
     "load_history": (pipeline.load_history, None, history.LOAD_HISTORY_SQL),
     "read_as_of": (pipeline.read_as_of, None, history.READ_AS_OF_SQL),
     "store_hour_dataset": (ml.store_hours, SILVER, forecast.STORE_HOUR_SQL),
