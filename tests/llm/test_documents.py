@@ -157,6 +157,20 @@ def test_packing_puts_every_id_in_one_piece(docs, none):
         assert all(zlib.crc32(ids[p["start"] : p["start"] + p["length"]].tobytes()) == p["ids_crc32"] for p in own)
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+def test_packing_takes_a_million_spaces_or_line_breaks(spark):
+    from tokenizers import Tokenizer
+
+    path = f"{TOKENIZERS}/byte_bpe_50k.json"
+    texts = [f"one{space * 1_000_000}two" for space in " \n"]
+    pieces = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    for i, text in enumerate(texts):
+        ids = np.array([*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1], dtype="<u4")
+        own = [p for p in pieces if p["doc_id"] == i]
+        assert sum(p["length"] for p in own) == len(ids)
+        assert all(zlib.crc32(ids[p["start"] : p["start"] + p["length"]].tobytes()) == p["ids_crc32"] for p in own)
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
 def test_token_counts_equal_the_tokenizers(docs, none):
     from tokenizers import Tokenizer
