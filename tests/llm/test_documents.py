@@ -92,6 +92,15 @@ def test_near_duplicates_equal_brute_force(spark, docs, none):
     assert near_dedup.near_duplicate_classes(none).count() == 0
 
 
+def test_members_of_a_large_class_are_not_joined_with_each_other(spark):
+    crowd = spark.range(1, 60_001).select("id", F.lit("one two three four five six seven eight nine ten").alias("text"), F.lit(1).cast("long").alias("component"))
+    outsider = spark.createDataFrame([(0, "one two three four five six seven eight nine ten", 0)], crowd.schema)
+    began = time.time()
+    pairs = near_dedup._prefix_pairs(crowd.union(outsider), 0.8)
+    assert pairs.agg(F.count("*"), F.min("b"), F.max("b")).first() == (60_000, 0, 0)
+    assert time.time() - began < 60
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     a, b = np.arange(60, dtype=np.uint64), np.arange(20, 80, dtype=np.uint64)
     wa, wb = np.linspace(0.3, 3, 60), np.linspace(2, 0.5, 60)

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,8 @@ THRESHOLD = 0.8
 BANDS, ROWS = 24, 5
 #: Members that are compared with one copy of their band's central document.
 BLOCK = 500
+#: Blocks to which the texts of one class that share a shingle are dealt.
+DEALT = 64
 #: Cumulative chances of 0, 1, 2, ... darts where one is expected.
 _POISSON = np.cumsum(np.exp(-1.0) / np.cumprod(np.maximum(1, np.arange(20))))
 
@@ -167,7 +169,8 @@ def _prefix_pairs(texts: DataFrame, threshold: float) -> DataFrame:
 
     Each text's shingles are ordered from the rarest to the commonest. Two similar texts share
     one of their first shingles, because what comes after those is too little for
-    ``threshold``. Rare shingles bring few texts together, however large a group is.
+    ``threshold``. The texts of a component that share a shingle are dealt to blocks, and only
+    blocks of different components are joined, so members of a large class never meet.
     """
     key = texts.schema["id"].dataType
     schema = T.StructType([T.StructField("id", key), T.StructField("shingle", T.LongType()), T.StructField("size", T.LongType())])
@@ -188,13 +191,23 @@ def _prefix_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     shared = known.groupBy("id").agg(F.count("*").alias("shared"))
     place = F.row_number().over(Window.partitionBy("id").orderBy("texts", "shingle")) + F.col("size") - F.col("shared")
     first = known.join(shared, "id").withColumn("place", place).where(F.col("place") <= F.col("size") - F.ceil(threshold * F.col("size") - 1e-9) + 1)
-    one = first.select("shingle", "id", "size", "place").join(texts.select("id", "component"), "id")
-    other = one.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("id", "size", "place", "component")))
-    # From the first shingle that two texts share, they share at most what is left of either.
-    most = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b")) + 1
-    possible = most >= threshold * (F.col("size") + F.col("size_b") - most) - 1e-9
-    found = one.join(other, (one["shingle"] == other["shingle"]) & (F.col("id") > F.col("id_b")) & (F.col("component") != F.col("component_b")) & possible)
-    return found.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
+    placed = first.select("shingle", "id", "size", "place").join(texts.select("id", "component"), "id")
+    one = stored(placed.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(DEALT))), "prefixes")
+
+    def possible(size: Column, rest: Column) -> Column:
+        # From the first shingle that two texts share, they share at most what is left of either.
+        most = F.least(rest, F.col("rest_b")) + 1
+        return most >= threshold * (size + F.col("size_b") - most) - 1e-9
+
+    # Blocks meet before texts do, with the best chance that any of their texts has.
+    blocks = one.groupBy("shingle", "component", "block").agg(F.min("size").alias("size"), F.max(F.col("size") - F.col("place")).alias("rest"))
+    other = blocks.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("component", "block", "size", "rest")))
+    meet = blocks.join(other, "shingle").where((F.col("component") > F.col("component_b")) & possible(F.col("size"), F.col("rest")))
+    left = meet.select("shingle", "component", "block", "component_b", "block_b").join(one, ["shingle", "component", "block"])
+    left = left.select("shingle", "component_b", "block_b", F.col("id").alias("a"), F.col("size").alias("size_a"), (F.col("size") - F.col("place")).alias("rest_a"))
+    right = one.select("shingle", F.col("component").alias("component_b"), F.col("block").alias("block_b"), F.col("id").alias("b"), F.col("size").alias("size_b"), (F.col("size") - F.col("place")).alias("rest_b"))
+    found = left.join(right, ["shingle", "component_b", "block_b"]).where(possible(F.col("size_a"), F.col("rest_a")))
+    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
