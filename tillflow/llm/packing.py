@@ -87,14 +87,14 @@ def _tokenizer(tokenizer_json: str):
     return Tokenizer.from_str(tokenizer_json)
 
 
-def token_ids(text: str, tokenizer_json: str) -> list[int]:
+def token_ids(text: str, encoder, tokenizer_json: str) -> list[int]:
     """The ids of a whole text.
 
     The fast encoder gives up on about a million white-space characters in a row; the
     tokenizer itself, which is slower, takes any text.
     """
     try:
-        return byte_level_encoder(tokenizer_json).encode(text, allowed_special="all")
+        return encoder.encode(text, allowed_special="all")
     except ValueError:
         return _tokenizer(tokenizer_json).encode(text, add_special_tokens=False).ids
 
@@ -166,14 +166,15 @@ def pack(
     schema = T.StructType([T.StructField(id_col, key)] + [T.StructField(n, T.LongType()) for n in names])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer_json, first, kind = spec.value, TaskContext.get().partitionId() << 32, [None]
+        # Looked up once a task: each lookup may compare the whole file's text.
+        encoder, first, kind = byte_level_encoder(spec.value), TaskContext.get().partitionId() << 32, [None]
 
         def examples() -> Iterator[Example]:
             for batch in batches:
                 kind[0] = batch.schema.field(0).type
                 for k, prompt, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    quiet = token_ids(prompt, tokenizer_json) if prompt else []
-                    ids = quiet + token_ids(text or "", tokenizer_json) + [end_id]
+                    quiet = token_ids(prompt, encoder, spec.value) if prompt else []
+                    ids = quiet + token_ids(text or "", encoder, spec.value) + [end_id]
                     yield Example(k, np.array(ids, dtype="<u4").tobytes(), len(ids), 0, len(quiet))
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
