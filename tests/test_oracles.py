@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from tillflow.models import forecast, loyalty, segments
-from tillflow.operators import explore, history, joins, marts, quality, shoppers
+from tillflow.operators import explore, history, joins, marts, quality, shoppers, trading
 from tillflow.operators.silver import (
     BATCH_CANCELS_SQL,
     CLEAN_VALID_SQL,
@@ -54,6 +54,10 @@ CASES = {
     "mart_payment_mix": (reports.payment_shares, SILVER, marts.PAYMENT_MIX_SQL),
     "customer_value": (reports.customer_value, SILVER, shoppers.CUSTOMER_VALUE_SQL),
     "bought_together": (reports.bought_together, SILVER, shoppers.BOUGHT_TOGETHER_SQL),
+    "price_changes": (reports.price_changes, SILVER, trading.PRICE_CHANGES_SQL),
+    "store_outages": (reports.store_outages, RAW, trading.STORE_OUTAGES_SQL),
+    "open_receipts": (reports.open_receipts, SILVER, trading.OPEN_RECEIPTS_SQL),
+    "revenue_cube": (reports.revenue_cube, SILVER, trading.REVENUE_CUBE_SQL),
     "load_history": (pipeline.load_history, None, history.LOAD_HISTORY_SQL),
     "read_as_of": (pipeline.read_as_of, None, history.READ_AS_OF_SQL),
     "store_hour_dataset": (ml.store_hours, SILVER, forecast.STORE_HOUR_SQL),

@@ -1,14 +1,20 @@
-"""What customers buy: scores by recency, frequency and money, and products bought together."""
+"""What customers buy: scores by recency, frequency and money, products and sets bought together."""
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import metrics as M
 from tillflow.functions.money import rub
 from tillflow.operators.silver import live_sales
+from tillflow.sources.tables import stored
 
+PATTERN_SCHEMA = "products array<int>, size int, baskets bigint, share_pct double"
 #: Values ranked together in one window; 1,000 kopecks, receipts or days.
 SPAN = 1_000
 
@@ -86,6 +92,29 @@ def bought_together(silver: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def basket_patterns(silver: DataFrame, min_share: float = 0.001, min_baskets: int = 5, min_size: int = 3) -> DataFrame:
+    """Sets of products that lie together in at least ``min_share`` of all baskets and in ``min_baskets``.
+
+    Frequent-pattern growth deals every frequent product's baskets to a task of its own, so no pairs
+    or sets are ever joined. Only sets of ``min_size`` products or more are returned.
+    """
+    spark = silver.sparkSession
+    # Stored, because the growth of patterns reads the baskets several times.
+    baskets = stored(live_sales(silver).groupBy("receipt_id").agg(F.collect_set("product_id").alias("items")).select("items"), "baskets")
+    total = baskets.count()
+    needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * total))
+    if total < needed:
+        return spark.createDataFrame([], PATTERN_SCHEMA)
+    # The model rounds its share up to whole baskets, so it gets half a basket less than needed.
+    model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total).fit(baskets)
+    return model.freqItemsets.where(F.size("items") >= min_size).select(
+        F.sort_array("items").alias("products"),
+        F.size("items").alias("size"),
+        F.col("freq").alias("baskets"),
+        (F.lit(100.0) * F.col("freq") / F.lit(total)).alias("share_pct"),
+    )
+
+
 # DuckDB statements over a ``silver`` view.
 CUSTOMER_VALUE_SQL = """
 SELECT customer_id, last_purchase, receipts, CAST(CAST(kop AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS net_rub,

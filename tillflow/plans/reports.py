@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators import explore, joins, marts, quality, shoppers
+from tillflow.operators import explore, joins, marts, quality, shoppers, trading
 from tillflow.operators.bronze import raw_layer
 from tillflow.operators.diagnostics import partition_row_counts
 from tillflow.operators.silver import batch_cancels, build_silver, clean_valid, dedup_events, live_sales
@@ -242,3 +242,29 @@ def customer_value(spark: SparkSession, folder: str) -> DataFrame:
 def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """For each product, the five products most often on the same receipt."""
     return shoppers.bought_together(_silver(spark, folder))
+
+
+def basket_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of three or more products that are often bought together."""
+    return shoppers.basket_patterns(_silver(spark, folder))
+
+
+def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale beside the unit price that its store last charged for the product."""
+    return trading.price_changes(_silver(spark, folder))
+
+
+def store_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells in which a store that should have been trading sent nothing."""
+    return trading.store_outages(_raw(spark, folder), Tables(spark, folder).stores)
+
+
+def open_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts open in every store and hour, and the most open at once."""
+    return trading.open_receipts(_silver(spark, folder))
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue and receipts for every mix of region, format and category group, with subtotals."""
+    t = Tables(spark, folder)
+    return trading.revenue_cube(_silver(spark, folder), t.stores, t.categories)
