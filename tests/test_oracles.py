@@ -80,6 +80,11 @@ def _with(ctes: str, sql: str) -> str:
     return f"WITH {ctes} {body}"
 
 
+def _same(a, b) -> bool:
+    """Equal, or two floating-point numbers that differ only by the order of their summation."""
+    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-4) if isinstance(a, float) and isinstance(b, float) else a == b
+
+
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 5)
@@ -109,7 +114,10 @@ def test_matches_duckdb(spark, tiny, duck, name):
     df = job(spark, tiny)
     rel = duck.sql(statement)
     assert df.columns == rel.columns
-    assert _rows(df.collect()) == _rows(rel.fetchall())
+    got, expected = _rows(df.collect()), _rows(rel.fetchall())
+    assert len(got) == len(expected)
+    for a, b in zip(got, expected):
+        assert all(_same(x, y) for x, y in zip(a, b, strict=True)), (a, b)
 
 
 def test_odd_rows_keep_one_row_per_event(spark, odd):

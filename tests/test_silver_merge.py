@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.golden import ROWS, golden_stores, golden_till
 from tillflow.functions.metrics import net_kop
+from tillflow.functions.timecols import ntz_literal
 from tillflow.operators import history
 from tillflow.operators.bronze import raw_layer
 from tillflow.operators.silver import build_silver
@@ -73,7 +74,7 @@ def test_hour_by_hour_ends_at_the_batch_totals(spark, tiny):
     assert steps[-1]["cancelled_sales"] == silver.where("is_cancelled").count()
     assert len(steps) == t.till.select("file_hour", "delivered_at").distinct().count()
     for step in steps[:: len(steps) // 4]:
-        so_far = build_silver(raw_layer(t.till.where(F.col("delivered_at") <= F.lit(step["delivered_at"]))), t.stores)
+        so_far = build_silver(raw_layer(t.till.where(F.col("delivered_at") <= ntz_literal(step["delivered_at"]))), t.stores)
         brute = so_far.agg(F.count("*"), F.count_if("is_cancelled"), F.coalesce(net_kop(), F.lit(0))).first()
         assert tuple(step)[2:] == tuple(brute)
 

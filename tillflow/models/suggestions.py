@@ -27,7 +27,7 @@ def numbered(ids: DataFrame, column: str, into: str) -> DataFrame:
     return rows.join(F.broadcast(offsets), "_part").select(column, (F.col("_offset") + within).cast("int").alias(into))
 
 
-def product_suggestions(silver: DataFrame, day: str, k: int = 5, rank: int = 24, alpha: float = 20.0, penalty: float = 0.1) -> DataFrame:
+def product_suggestions(silver: DataFrame, day: str, k: int = 5, rank: int = 16, alpha: float = 1.0, penalty: float = 1.0) -> DataFrame:
     """For each customer who bought before ``day``, the ``k`` likeliest products that they haven't bought.
 
     Customers are dealt to classes by how many products they bought. A class is asked for as many

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.models import forecast, loyalty, segments
+from tillflow.models import forecast, loyalty, segments, suggestions
 from tillflow.operators.bronze import raw_layer
 from tillflow.operators.marts import store_hour_revenue
 from tillflow.operators.silver import build_silver
@@ -301,3 +301,8 @@ def loyalty_card_offers(spark: SparkSession, folder: str, day: str = loyalty.DEF
     loyalty.fit_card_model(loyalty.receipt_dataset(silver, stores, day)).write().save(path)
     next_day = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
     return loyalty.card_offers(PipelineModel.load(path), silver, stores, next_day)
+
+
+def product_suggestions(spark: SparkSession, folder: str, day: str = "2026-09-06") -> DataFrame:
+    """Five products for each known customer that they hadn't bought before ``day`` but probably would."""
+    return suggestions.product_suggestions(_silver(spark, folder), day)

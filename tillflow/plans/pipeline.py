@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tillflow.functions import metrics as M
 from tillflow.functions.timecols import ntz_literal
-from tillflow.operators import history, marts
+from tillflow.operators import audience, history, marts
 from tillflow.operators.bronze import deliveries, raw_layer, with_lineage
 from tillflow.operators.silver import build_silver, clean_valid
 from tillflow.plans.ingest import now_ntz, write_bronze_hours
@@ -24,7 +24,7 @@ from tillflow.plans.silver_rebuild import ONE_DAY, apply_redeliveries, rebuild_d
 from tillflow.session import new_workspace
 from tillflow.sources.feed_csv import write_hourly_feed
 from tillflow.sources.publish import publish, read_published
-from tillflow.sources.tables import Tables
+from tillflow.sources.tables import Tables, stored
 
 log = logging.getLogger(__name__)
 
@@ -260,3 +260,10 @@ def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     same = F.col("revenue_before_rub").eqNullSafe(F.col("revenue_after_rub")) & F.col("receipts_before").eqNullSafe(F.col("receipts_after"))
     columns = [*key, "revenue_before_rub", "revenue_after_rub", "receipts_before", "receipts_after"]
     return before.join(after, key, "full").where(~same).select(*columns).checkpoint()
+
+
+def customers_between(spark: SparkSession, folder: str) -> DataFrame:
+    """Different customers per region for every range of days, estimated from stored daily sketches."""
+    t = Tables(spark, folder)
+    sketches = stored(audience.daily_sketches(build_silver(raw_layer(t.till), t.stores), t.stores), "customer-sketches")
+    return audience.customers_between(sketches, audience.every_range(sketches))
