@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontamination, exact_dedup, html_text, language_id, license_scan, near_dedup, packing, quality, sharding, token_counts
+from tillflow.llm import bpe_lexicon, decontamination, exact_dedup, filter_audit, html_text, language_id, license_scan, near_dedup, packing, quality, sharding, token_counts
 from tillflow.llm.common import held_out, ship_package
 from tillflow.sources.tables import read_table
 
@@ -110,3 +110,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.with_language(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score")
     )
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its token ids and of the text they decode to."""
+    file = _tokenizer("word_bpe_49k.json")
+    encoded = bpe_lexicon.with_token_ids(_table(spark, folder).select("doc_id", "text"), file)
+    return bpe_lexicon.with_decoded_text(encoded, file).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each corpus filter removes from every source's documents, in every order of the filters."""
+    return filter_audit.audit_filters(_table(spark, folder), read_table(spark, folder, "labels"))
