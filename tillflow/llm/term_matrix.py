@@ -23,9 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tillflow.llm.common import stored
 
 #: Entries from which a shard is closed; a longer text makes a longer shard.
-ENTRIES = 1 << 19
+ENTRIES = 1 << 22
 #: Texts from which a shard is closed.
-ROWS = 1 << 14
+ROWS = 1 << 17
 
 #: Buckets of the dictionary; each is numbered in one task, which takes many of them.
 BUCKETS = 1 << 20
