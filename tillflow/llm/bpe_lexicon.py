@@ -16,18 +16,22 @@ import struct
 import tempfile
 import uuid
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillflow.llm.common import BoundedCache
 from tillflow.llm.token_counts import frequent_words
 
+#: Words whose ids a worker keeps.
+CACHED = 200_000
+#: Texts that a task handles at a time.
+SLICE = 64
 #: Python takes these for white space, tokenizers don't; texts that hold them are encoded whole.
 ODD_SPACES = re.compile("[\x1c-\x1f]")
 #: How the tokenizer file says that letters, single digits and signs are encoded apart.
@@ -198,6 +202,27 @@ def _share(spark: SparkSession, content: bytes) -> str:
     return path.name
 
 
+def _with_computed(docs: DataFrame, source: str, into: str, kind: str, begin: Callable[[], Callable]) -> DataFrame:
+    """The rows with a column computed from another; ``begin`` gives the function, once a task.
+
+    Rows are handled a few at a time, so that long texts, their ids and what they decode to never
+    lie in memory for a whole batch.
+    """
+    rows = docs.drop(into) if into != source else docs
+    schema = T.StructType([*(f for f in rows.schema if f.name != into), T.StructField(into, getattr(T, f"{kind.title()}Type")())])
+    at, names = rows.columns.index(source), [f.name for f in schema][:-1]
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one = begin()
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
+                values = pa.array(map(one, part.column(at).to_pylist()), kind)
+                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), values], names=[*names, into])
+
+    return rows.mapInArrow(computed, schema)
+
+
 def with_token_ids(docs: DataFrame, tokenizer_file: str, text_col: str = "text", into: str = "ids") -> DataFrame:
     """The rows with each whole text's token ids, as little-endian unsigned 32-bit numbers in one binary value.
 
@@ -212,8 +237,7 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, text_col: str = "text",
     special = re.compile("|".join(re.escape(t["content"]) for t in json.loads(spec)["added_tokens"]) or "(?!)")
     shared = spark.sparkContext.broadcast(spec)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoder() -> Callable[[str | None], bytes]:
         lexicon, tokenizer, signs = mapped_lexicon(SparkFiles.get(file)), _tokenizer(shared.value), _printable()
         merge = tokenizer.model.tokenize
 
@@ -230,18 +254,17 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, text_col: str = "text",
                 return whole(word)
             return array("I", [i for part in PARTS.findall(word.lower()) for i in part_ids(part)]).tobytes()
 
-        known = BoundedCache(word_ids)
+        known = BoundedCache(word_ids, CACHED)
 
-        def one(text: str) -> bytes:
+        def one(text: str | None) -> bytes:
+            text = text or ""
             if not apart or special.search(text) or ODD_SPACES.search(text):
                 return whole(text)
             return b"".join(map(known.__getitem__, text.split()))
 
-        for texts in batches:
-            yield texts.map(one)
+        return one
 
-    # Declared as not deterministic, so that the plan never runs it once more for another column.
-    return docs.withColumn(into, encode.asNondeterministic()(F.coalesce(F.col(text_col), F.lit(""))))
+    return _with_computed(docs, text_col, into, "binary", encoder)
 
 
 def with_decoded_text(docs: DataFrame, tokenizer_file: str, ids_col: str = "ids", into: str = "decoded") -> DataFrame:
@@ -252,8 +275,7 @@ def with_decoded_text(docs: DataFrame, tokenizer_file: str, ids_col: str = "ids"
     """
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decoder() -> Callable[[bytes | None], str]:
         tokenizer = _tokenizer(shared.value)
         pieces = None if tokenizer.decoder else [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
 
@@ -261,7 +283,6 @@ def with_decoded_text(docs: DataFrame, tokenizer_file: str, ids_col: str = "ids"
             numbers = array("I", ids or b"")
             return " ".join(map(pieces.__getitem__, numbers)) if pieces else tokenizer.decode(numbers.tolist(), skip_special_tokens=False)
 
-        for ids in batches:
-            yield ids.map(one)
+        return one
 
-    return docs.withColumn(into, decode(F.coalesce(F.col(ids_col), F.lit(b""))))
+    return _with_computed(docs, ids_col, into, "string", decoder)
