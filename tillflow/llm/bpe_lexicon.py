@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from tillflow.llm.common import BoundedCache
 from tillflow.llm.token_counts import frequent_words
 
-#: Words whose ids a worker keeps.
-CACHED = 200_000
+#: Words, and parts of words, whose ids a worker keeps.
+CACHED = 150_000
 #: Texts that a task handles at a time.
 SLICE = 64
 #: Python takes these for white space, tokenizers don't; texts that hold them are encoded whole.
@@ -244,15 +244,19 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, text_col: str = "text",
         def whole(text: str) -> bytes:
             return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-        def part_ids(part: str) -> list[int]:
+        def part_ids(part: str) -> bytes:
             # Unseen parts are merged by the model alone, which skips the steps that are done already.
-            found = lexicon.find(part.encode())
-            return [t.id for t in merge(part.encode().decode("latin-1").translate(signs))] if found is None else found
+            data = part.encode()
+            ids = lexicon.find(data)
+            return array("I", [t.id for t in merge(data.decode("latin-1").translate(signs))] if ids is None else ids).tobytes()
+
+        parts = BoundedCache(part_ids, CACHED)
 
         def word_ids(word: str) -> bytes:
-            if not LATIN.fullmatch(word):
-                return whole(word)
-            return array("I", [i for part in PARTS.findall(word.lower()) for i in part_ids(part)]).tobytes()
+            small = word.lower()
+            if small.isascii() and small.isalpha():
+                return parts[small]
+            return b"".join(map(parts.__getitem__, PARTS.findall(small))) if LATIN.fullmatch(word) else whole(word)
 
         known = BoundedCache(word_ids, CACHED)
 
