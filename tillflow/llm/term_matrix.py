@@ -8,6 +8,7 @@ same in every shard. No text is shuffled, and no dictionary has to fit in one ta
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -27,6 +28,8 @@ ENTRIES = 1 << 22
 #: Texts from which a shard is closed.
 ROWS = 1 << 17
 
+#: Texts that a task handles at a time.
+SLICE = 256
 #: Buckets of the dictionary; each is numbered in one task, which takes many of them.
 BUCKETS = 1 << 20
 
@@ -42,9 +45,9 @@ class Columns(dict):
         return n
 
 
-def packed(numbers: list[int]) -> bytes:
+def packed(numbers: array) -> bytes:
     """32-bit numbers compressed, since shards are stored and shuffled once."""
-    return zstandard.compress(np.array(numbers, dtype="<i4").tobytes(), 1)
+    return zstandard.compress(memoryview(numbers), 1)
 
 
 def unpacked(content: bytes) -> np.ndarray:
@@ -71,7 +74,7 @@ def local_shards(docs: DataFrame, keep: list[str], text_col: str = "text", measu
 
     def sharded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        columns, starts, found, counts, kept_rows = Columns(), [0], [], [], []
+        columns, starts, found, counts, kept_rows = Columns(), array("i", [0]), array("i"), array("i"), []
 
         def shard() -> pa.RecordBatch:
             documents = pa.concat_arrays(kept_rows)
@@ -79,7 +82,8 @@ def local_shards(docs: DataFrame, keep: list[str], text_col: str = "text", measu
             rows = pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents)
             return pa.RecordBatch.from_arrays([pa.array([number]), rows, *csr, pa.array([list(columns)], pa.list_(pa.binary()))], names=schema.names)
 
-        for batch in batches:
+        # A few texts at a time, so that they never lie in memory twice for a whole batch.
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             texts, at = batch.column(batch.num_columns - 1).to_pylist(), 0
             measured = [pa.array(map(f, texts), kinds[n]) for n, (_, f) in measures.items()]
             whole = pa.StructArray.from_arrays([*batch.columns[:-1], *measured], names=kept.names)
@@ -92,7 +96,7 @@ def local_shards(docs: DataFrame, keep: list[str], text_col: str = "text", measu
                     kept_rows.append(whole[at:i])
                     yield shard()
                     at, number = i, number + 1
-                    columns, starts, found, counts, kept_rows = Columns(), [0], [], [], []
+                    columns, starts, found, counts, kept_rows = Columns(), array("i", [0]), array("i"), array("i"), []
             if at < len(texts):
                 kept_rows.append(whole[at:])
         if kept_rows:
@@ -116,7 +120,8 @@ def dictionary(local: DataFrame) -> DataFrame:
 def term_matrix(docs: DataFrame, keep: list[str], text_col: str = "text", measures: Measures | None = None) -> DataFrame:
     """The texts as shards like those of ``local_shards``, with the dictionary's numbers as ``columns``.
 
-    These are plain little-endian 64-bit numbers; ``starts`` and ``counts`` are 32-bit ones. An empty table gives no shard. Repeated rows get a row each.
+    These are plain little-endian 64-bit numbers; ``starts`` and ``counts`` are 32-bit ones. An
+    empty table gives no shard. Repeated rows get a row each.
     """
     local = stored(local_shards(docs, keep, text_col, measures), "term-shards")
     in_order = F.sort_array(F.collect_list(F.struct("column", "term")))
@@ -125,7 +130,7 @@ def term_matrix(docs: DataFrame, keep: list[str], text_col: str = "text", measur
     schema = local.drop("words").schema
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
             columns = dict(zip(schema.names, batch.columns))
             for name in ("starts", "counts"):
                 columns[name] = pa.array([unpacked(x.as_py()).tobytes() for x in columns[name]], pa.binary())
