@@ -5,7 +5,7 @@ from __future__ import annotations
 from tillflow.operators import explore
 from tillflow.operators.bronze import raw_layer
 from tillflow.operators.silver import build_silver, live_sales
-from tillflow.plans import reports
+from tillflow.plans import ml, reports
 from tillflow.plans.silver_merge import SilverStore, read_silver, refresh_silver
 from tillflow.session import new_workspace
 from tillflow.sources.tables import Tables
@@ -50,3 +50,14 @@ def test_silver_dedup_shuffles_once_by_event(spark, tiny):
     df.collect()
     plan = _plan(df)
     assert plan.count("hashpartitioning(event_id") == 1 or "ReusedExchange" in plan
+
+
+def test_one_days_receipts_read_one_day_of_the_feed(spark, tiny):
+    scans = [line for line in _plan(ml.receipts_of_day(spark, tiny)).splitlines() if "PushedFilters" in line and "event_id" in line]
+    assert scans and all("GreaterThanOrEqual(event_ts,2026-09-05" in s for s in scans)
+
+
+def test_live_sales_of_a_day_equal_that_day_of_all_live_sales(spark, tiny):
+    day = "2026-09-05"
+    rows = lambda df: sorted(map(tuple, df.select("event_id", "event_date", "price_paid_kop").collect()))
+    assert rows(reports.live_sale_rows(spark, tiny, day)) == rows(reports.live_sale_rows(spark, tiny).where(f"event_date = '{day}'"))

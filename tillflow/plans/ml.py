@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tillflow.models import forecast, loyalty, segments, suggestions
 from tillflow.operators.bronze import raw_layer
 from tillflow.operators.marts import store_hour_revenue
-from tillflow.operators.silver import build_silver
+from tillflow.operators.silver import build_silver, clean_valid
+from tillflow.plans.silver_rebuild import silver_of_dates
 from tillflow.session import new_workspace
 from tillflow.sources.publish import append, publish, read_published
-from tillflow.sources.tables import Tables
+from tillflow.sources.tables import Tables, read_table
 
 
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +91,10 @@ def forecast_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
 # Loyalty propensity
 
 
-def receipts_of_day(spark: SparkSession, folder: str) -> DataFrame:
-    return loyalty.receipt_dataset(_silver(spark, folder), Tables(spark, folder).stores)
+def receipts_of_day(spark: SparkSession, folder: str, day: str = loyalty.DEFAULT_DAY) -> DataFrame:
+    """One day's receipts, from that day's rows of the feed and the next day's cancels only."""
+    t = Tables(spark, folder)
+    return loyalty.receipt_dataset(silver_of_dates(clean_valid(raw_layer(t.till), t.stores), [dt.date.fromisoformat(day)]), t.stores, day)
 
 
 def class_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,13 +283,8 @@ def boosted_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silhouette_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Two weekly trainings (one date run twice), then the mean silhouette per model date."""
-    root = new_workspace(spark, "segments")
-    for day in ("2026-08-31", "2026-09-07", "2026-09-07"):
-        out = retrain(spark, folder, root, model_date=day)
-    log = out["run"].sparkSession.table("reporting_ml_runs")
-    mine = log.where(F.col("model_path").startswith(root))
-    return segments.silhouette_trend(mine)
+    """Mean clustering quality per model date over the log of all trainings."""
+    return segments.silhouette_trend(read_table(spark, folder, "segment_runs"))
 
 
 def shift_forecast(spark: SparkSession, folder: str, day: str = "2026-09-21") -> DataFrame:

@@ -6,6 +6,8 @@ from the folder's tables as one lazy plan; nothing is written.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tillflow.operators import explore, joins, marts, quality, shoppers, trading
 from tillflow.operators.bronze import raw_layer
 from tillflow.operators.diagnostics import partition_row_counts
 from tillflow.operators.silver import batch_cancels, build_silver, clean_valid, dedup_events, live_sales
+from tillflow.plans.silver_rebuild import silver_of_dates
 from tillflow.sources.tables import Tables
 
 
@@ -60,8 +63,10 @@ def silver_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_sale_rows(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
-    """Live sales of silver, optionally of one day."""
-    return live_sales(_silver(spark, folder), day)
+    """Live sales of silver, optionally of one day; then only that day's rows of the feed are read."""
+    if day is None:
+        return live_sales(_silver(spark, folder))
+    return live_sales(silver_of_dates(valid_rows(spark, folder), [dt.date.fromisoformat(day)]), day)
 
 
 # Exploration of the raw feed
