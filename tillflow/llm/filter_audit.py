@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.llm.common import stored
-from tillflow.llm.term_matrix import row_totals, term_matrix
+from tillflow.llm.term_matrix import row_totals
 
 #: A: too short, B: too repetitive, C: too many capitals, D: holds signs of markup or code, E: copy of a text with a smaller id.
 BITS = {1: "A", 2: "B", 4: "C", 8: "D", 16: "E"}
@@ -46,7 +46,7 @@ def filter_bits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Repeated rows with one id aren't copies of each other.
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(part_col), F.lit("")).alias("_part"), F.col(text_col).alias("_text"))
-    texts = stored(row_totals(term_matrix(rows, ["_id", "_part"], "_text", MEASURES)), "filter-rows")
+    texts = stored(row_totals(rows, ["_id", "_part"], "_text", MEASURES), "filter-rows")
     first = texts.where(F.col("_id").isNotNull()).groupBy("_digest").agg(F.min("_id").alias("_id")).withColumn("_first", F.lit(True))
     fails = (
         F.col("n_words") < 200,

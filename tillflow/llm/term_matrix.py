@@ -117,41 +117,54 @@ def dictionary(local: DataFrame) -> DataFrame:
     return words.withColumn("_bucket", bucket).select("shard", "column", "word", (F.shiftleft("_bucket", 32) + place).alias("term"))
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Shards joined with their ``terms``, one at a time, with the dictionary's numbers as columns."""
+    for batch in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
+        columns = dict(zip(names, batch.columns))
+        for name in ("starts", "counts"):
+            columns[name] = pa.array([unpacked(x.as_py()).tobytes() for x in columns[name]], pa.binary())
+        terms = [np.asarray(t.values or (), dtype="<i8") for t in batch.column("terms")]
+        columns["columns"] = pa.array([t[unpacked(x.as_py())].tobytes() for t, x in zip(terms, columns["columns"])], pa.binary())
+        yield pa.RecordBatch.from_arrays(list(columns.values()), names=names)
+
+
+def _totals(shards: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """What was kept of every text, its row's sum and its row's number of entries."""
+    for shard in shards:
+        for documents, starts, counts in zip(*map(shard.column, ("documents", "starts", "counts"))):
+            starts, counts = (np.frombuffer(x.as_py(), "<i4") for x in (starts, counts))
+            until = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])[starts]
+            numbers = [pa.array(np.diff(n).astype(np.int64)) for n in (until, starts)]
+            yield pa.RecordBatch.from_arrays([*documents.values.flatten(), *numbers], names=names)
+
+
+def _with_terms(docs: DataFrame, keep: list[str], text_col: str, measures: Measures | None) -> DataFrame:
+    """The local shards with the dictionary's numbers of their columns, ``terms``."""
+    local = stored(local_shards(docs, keep, text_col, measures), "term-shards")
+    in_order = F.sort_array(F.collect_list(F.struct("column", "term")))
+    terms = dictionary(local).groupBy("shard").agg(F.transform(in_order, lambda t: t["term"]).alias("terms"))
+    shards = local.drop("words")
+    return shards.join(terms, "shard", "left").select(*shards.columns, "terms")
+
+
 def term_matrix(docs: DataFrame, keep: list[str], text_col: str = "text", measures: Measures | None = None) -> DataFrame:
     """The texts as shards like those of ``local_shards``, with the dictionary's numbers as ``columns``.
 
     These are plain little-endian 64-bit numbers; ``starts`` and ``counts`` are 32-bit ones. An
     empty table gives no shard. Repeated rows get a row each.
     """
-    local = stored(local_shards(docs, keep, text_col, measures), "term-shards")
-    in_order = F.sort_array(F.collect_list(F.struct("column", "term")))
-    terms = dictionary(local).groupBy("shard").agg(F.transform(in_order, lambda t: t["term"]).alias("terms"))
-    joined = local.drop("words").join(terms, "shard", "left")
-    schema = local.drop("words").schema
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
-            columns = dict(zip(schema.names, batch.columns))
-            for name in ("starts", "counts"):
-                columns[name] = pa.array([unpacked(x.as_py()).tobytes() for x in columns[name]], pa.binary())
-            terms = [np.asarray(t.values or (), dtype="<i8") for t in batch.column("terms")]
-            columns["columns"] = pa.array([t[unpacked(x.as_py())].tobytes() for t, x in zip(terms, columns["columns"])], pa.binary())
-            yield pa.RecordBatch.from_arrays(list(columns.values()), names=schema.names)
+    shards = _with_terms(docs, keep, text_col, measures)
+    schema = T.StructType([f for f in shards.schema if f.name != "terms"])
+    return shards.mapInArrow(lambda batches: _encoded(batches, schema.names), schema)
 
-    return joined.select(*schema.names, "terms").mapInArrow(encoded, schema)
 
+def row_totals(docs: DataFrame, keep: list[str], text_col: str = "text", measures: Measures | None = None) -> DataFrame:
+    """One row per text from its row of the matrix: what was kept, ``n_words`` (the sum) and ``n_distinct`` (the entries).
 
-def row_totals(shards: DataFrame) -> DataFrame:
-    """One row per text: what was kept of it, ``n_words`` (its row's sum) and ``n_distinct`` (its row's entries)."""
+    The matrix is summed up where it is built, so its shards never leave their task.
+    """
+    shards = _with_terms(docs, keep, text_col, measures)
+    names = [n for n in shards.columns if n != "terms"]
     kept = shards.schema["documents"].dataType.elementType
     schema = T.StructType([*kept, T.StructField("n_words", T.LongType()), T.StructField("n_distinct", T.LongType())])
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for documents, starts, counts in zip(*map(batch.column, ("documents", "starts", "counts"))):
-                starts, counts = (np.frombuffer(x.as_py(), "<i4") for x in (starts, counts))
-                until = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])[starts]
-                numbers = [pa.array(np.diff(n).astype(np.int64)) for n in (until, starts)]
-                yield pa.RecordBatch.from_arrays([*documents.values.flatten(), *numbers], names=schema.names)
-
-    return shards.select("documents", "starts", "counts").mapInArrow(totals, schema)
+    return shards.mapInArrow(lambda batches: _totals(_encoded(batches, names), schema.names), schema)
