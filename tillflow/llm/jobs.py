@@ -68,9 +68,15 @@ def identical_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_labels(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
-    """Texts with a quality label, without the fifth of all documents that is held out."""
+    """At most ``quality.SAMPLE`` labelled texts, without the fifth of all documents that is held out.
+
+    The ids are chosen from the labels alone, by a hash, before any text is read. So no text is
+    shuffled, and the few chosen ids are broadcast to where the texts lie.
+    """
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    return docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(labels, "doc_id")
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & ~held_out(F.col("doc_id")))
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(quality.SAMPLE)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
