@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import time
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -207,13 +208,20 @@ def test_languages_of_switching_text(spark, docs, none):
     table = spark.createDataFrame([*rows, (90, None, "x"), (91, "abc", None)], "doc_id long, text string, lang string")
     model = language_id.fit_languages(table)
     mixed = " ".join([*words(30, 901, "aeioul"), *words(20, 902, "krzstwy")])
-    found = language_id.with_language(spark.createDataFrame([(mixed,), ("12 !",), (None,)], "text string"), model).collect()
+    found = language_id.with_language(spark.createDataFrame([(mixed,), ("12 !",), (None,), ("½ ²",)], "text string"), model).collect()
     assert found[0]["language"]["lang"] == "x" and found[0]["language"]["span_langs"] == ["x", "y"]
     assert abs(found[0]["language"]["span_starts"][1] - 30) <= 1
-    assert [r["language"]["lang"] for r in found[1:]] == ["und", "und"]
+    assert [r["language"]["lang"] for r in found[1:]] == ["und", "und", "und"]
     assert language_id.with_language(docs, model).count() == docs.count() and language_id.with_language(none, model).count() == 0
 
 
+def test_passages_without_spaces_count_whole():
+    texts = [(" ".join(words(60, i, "aeioul" if i % 2 else "krzstwy")), "x" if i % 2 else "y") for i in range(80)]
+    scores = language_id.WordScores(language_id.train(texts))
+    passage = "".join(words(12, 903, "krzstwy")) + "".join(words(400, 904, "aeioul"))
+    assert language_id._label([passage], scores)[0][0] == "x"
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(2)
     emit, moves, first = rng.random((5, 2)) + 0.1, rng.random((2, 2)) + 0.1, np.array([True, False, False, True, False])
@@ -227,6 +235,14 @@ def test_forward_backward_equals_enumeration():
     assert np.allclose(found / found.sum(axis=1, keepdims=True), truth / truth.sum(axis=1, keepdims=True))
 
 
+def test_short_items_are_found_inside_documents(spark):
+    long = words(500, 9)
+    texts = [(1, " ".join([*long, "Seven  blue", "whales", *long])), (2, "seven blue"), (3, " ".join([*long, "seven whales blue"])), (4, "seven blue whales")]
+    items = spark.createDataFrame([(1, "seven blue whales"), (2, "whales blue"), (3, " ")], "item_id long, text string")
+    got = decontamination.contaminated(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1.0), (3, 2, 1.0), (4, 1, 1.0)]
+
+
 def test_licence_notices(spark, docs, none):
     texts = [(1, "some plain words here\nReleased under the MIT License.\nmore"), (2, "Licensed under the Apache License, Version 2.0."), (3, " ".join(words(200, 5))), (4, None)]
     got = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
@@ -244,6 +260,48 @@ def test_main_text_of_pages(spark, none):
     assert html_text.with_main_text(none, html_col="text").count() == 0
 
 
+PROSE = "".join(f"<p>Paragraph {i}, which is long enough, and has commas; it goes on, and on.</p>" for i in range(6))
+
+
+def paragraphs(page: str) -> list[str]:
+    return html_text.main_text(page).split("\n\n")
+
+
+@pytest.mark.parametrize("name", ["post-comments", "article-comments", "page-footer", "entry-related", "main-menu", "ad-slot"])
+def test_side_elements_inside_an_article_go(name):
+    found = paragraphs(f'<body><article><h1>Title</h1>{PROSE}<div class="{name}"><p>Not the article, though it has text.</p></div></article></body>')
+    assert found[0] == "Title" and len(found) == 7
+
+
+@pytest.mark.parametrize("name", ["entry-header", "has-sidebar", "page-with-sidebar", "post-content"])
+def test_content_with_a_similar_name_stays(name):
+    assert len(paragraphs(f'<body><article><div class="{name}"><h1>Title</h1><p>Lead.</p></div>{PROSE}</article></body>')) == 8
+
+
+def test_formulas_stay_in_their_paragraph():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>"
+    assert "So x=2 holds." in paragraphs(f"<body><article><h1>T</h1>{PROSE}<p>So {formula} holds.</p></article></body>")
+
+
+def test_path_ratios_choose_the_article(monkeypatch):
+    # No element has a telling name: only the ratios tell the links and the small print from the article.
+    links = "".join(f'<li><a href="/{i}">Place {i}</a></li>' for i in range(12))
+    page = f'<body><div><ul>{links}</ul></div><div><h1>Title</h1>{PROSE}</div><div><span>All rights reserved</span></div></body>'
+    # A page whose frame is called a sidebar layout, and is a form too.
+    framed = f'<body><form><div class="sidebar left"><h1>Title</h1>{PROSE}<div class="sidebar"><p>Other news.</p></div></div></form></body>'
+    assert paragraphs(page) == paragraphs(framed) and len(paragraphs(page)) == 7
+    monkeypatch.setattr(html_text, "path_scores", lambda blocks: np.ones(len(blocks)))
+    assert len(paragraphs(page)) > 7
+
+
+def test_deep_nesting_takes_little_memory():
+    tracemalloc.start()
+    for page in ("<div>" * 50_000 + "x", "<div>x" * 50_000, "<div>" * 50_000 + "</p>" * 50_000):
+        html_text.main_text(page)
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+
+
 def test_broken_markup_takes_time_in_proportion():
     began = time.time()
     for odd in ('<a"' * 100_000, "<a" * 100_000 + ">", "<p>x" * 20_000, "<div>" * 2_000 + "x"):
