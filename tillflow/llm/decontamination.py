@@ -10,6 +10,8 @@ Everything is a DataFrame expression.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +22,20 @@ THRESHOLD = 0.8
 SKETCH = 16
 
 
-def shingles(text: Column, words: int = WORDS) -> Column:
+def shingles(text: Column, words: int = WORDS, shorter: Iterable[int] = ()) -> Column:
     """Hashes of a text's runs of ``words`` words, in lower case; a shorter text is one run.
 
-    Null and blank texts have none.
+    The runs of each length in ``shorter`` are added. Null and blank texts have none.
     """
 
+    def of_length(codes: Column, n: int) -> Column:
+        starts = F.sequence(F.lit(0), F.size(codes) - n)
+        return F.when(F.size(codes) >= n, F.transform(starts, lambda i: F.xxhash64(*(codes[i + k] for k in range(n)))))
+
     def runs(codes: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(codes) - words)
-        long = F.transform(starts, lambda i: F.xxhash64(*(codes[i + k] for k in range(words))))
-        return F.when(F.size(codes) >= words, long).otherwise(F.array(F.xxhash64(codes)))
+        found = F.coalesce(of_length(codes, words), F.array(F.xxhash64(codes)))
+        more = [F.coalesce(of_length(codes, n), F.array().cast("array<bigint>")) for n in shorter]
+        return F.concat(found, *more) if more else found
 
     clean = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\s+", " "))
     codes = F.transform(F.split(clean, " "), lambda word: F.xxhash64(word))
@@ -43,12 +49,17 @@ def contaminated(
 ) -> DataFrame:
     """Pairs of a document and an item of which it holds at least ``threshold``.
 
-    Columns: the two ids and ``containment``. Items without words match nothing; items of
-    fewer than five words match only a document that is exactly those words. Repeated rows
+    Columns: the two ids and ``containment``. Items without words match nothing; an item of
+    fewer than five words is one run, found wherever a document has these words in a row. Repeated rows
     give one pair. Rows without an id are left out, and other columns are ignored.
     """
     grams = F.array_distinct(shingles(F.col(text_col)))
-    known = stored(items.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), grams.alias("grams")).where(F.size("grams") > 0), "items")
+    length = F.size(F.split(F.trim(F.regexp_replace(F.col(text_col), r"\s+", " ")), " "))
+    known = stored(
+        items.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), length.alias("words"), grams.alias("grams")).where(F.size("grams") > 0), "items"
+    )
+    # At most four lengths; documents are searched for runs of those lengths too.
+    shorter = sorted(r["words"] for r in known.where(F.col("words") < WORDS).select("words").distinct().collect())
     # Small and large items: all shingles, or the smallest hashes as a sketch.
     sketch = F.when(F.size("grams") <= SKETCH, F.col("grams")).otherwise(F.slice(F.array_sort("grams"), 1, SKETCH))
     needed = F.ceil(F.size("sketch") * threshold / 2)
@@ -56,7 +67,7 @@ def contaminated(
 
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.col(text_col).alias("body"))
     candidates = (
-        texts.select("doc", F.explode(shingles(F.col("body"))).alias("gram"))
+        texts.select("doc", F.explode(shingles(F.col("body"), shorter=shorter)).alias("gram"))
         .join(probes, "gram")
         .distinct()
         .groupBy("doc", "item")
@@ -66,7 +77,7 @@ def contaminated(
     )
     # Written first, so that the planner knows their size and broadcasts only small ones.
     pairs = stored(candidates, "candidates")
-    share = F.size(F.array_intersect("grams", shingles(F.col("body")))) / F.size("grams")
+    share = F.size(F.array_intersect("grams", shingles(F.col("body"), shorter=shorter))) / F.size("grams")
     return (
         texts.join(pairs, "doc")
         .join(known, "item")
