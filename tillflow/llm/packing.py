@@ -99,45 +99,78 @@ def token_ids(text: str, encoder, tokenizer_json: str) -> list[int]:
         return _tokenizer(tokenizer_json).encode(text, add_special_tokens=False).ids
 
 
-def fill(pool: list[Example], limits: Limits) -> list[tuple]:
-    """Pieces of one sequence, taken from the pool; examples used up leave it."""
-    demand = np.array([(e.tokens, 1, e.loss) for e in pool], dtype=float)
-    capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=float)
-    room, weight, pieces, used = capacity.copy(), demand.mean(axis=0) / capacity**2, [], set()
-    while room[0] >= 1 and room[1] >= 1 and len(used) < len(pool):
-        fits = (demand <= room).all(axis=1)
-        if fits.any():
-            best = int(np.where(fits, demand @ (weight * room), -1.0).argmax())
-            n = pool[best].tokens
+class Pool:
+    """Examples that wait for a sequence, with the demands of all of them in one array."""
+
+    #: The demand of an empty place; it never fits.
+    EMPTY = float(1 << 60)
+
+    def __init__(self, limits: Limits):
+        self.capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=float)
+        self.examples: list[Example | None] = [None] * POOL
+        self.free = list(range(POOL))
+        self.demand = np.full((3, POOL), self.EMPTY)
+        self.total = np.zeros(3)
+
+    def __len__(self) -> int:
+        return POOL - len(self.free)
+
+    def add(self, example: Example) -> None:
+        place = self.free.pop()
+        self.examples[place] = example
+        self._demand(place, (example.tokens, 1, example.loss))
+
+    def _demand(self, place: int, now: tuple) -> None:
+        self.demand[:, place] = now
+        self.total += now
+
+    def _cut(self, place: int, n: int) -> tuple[tuple, int]:
+        """The next ``n`` ids of an example, and how many of them bear loss."""
+        example = self.examples[place]
+        self.total -= self.demand[:, place]
+        loss, piece = example.loss, example.cut(n)
+        if example.tokens:
+            self._demand(place, (example.tokens, 1, example.loss))
         else:
-            best = int(np.where(np.isfinite(demand[:, 0]), demand[:, 0], -1.0).argmax())
-            n = int(min(room[0], pool[best].quiet + room[2]))
-            if n < 1:
+            self.examples[place] = None
+            self.demand[:, place] = self.EMPTY
+            self.free.append(place)
+        return piece, loss - example.loss
+
+    def fill(self) -> list[tuple]:
+        """The pieces of one sequence."""
+        room, weight, pieces = self.capacity.copy(), self.total / len(self) / self.capacity**2, []
+        while room[0] >= 1 and room[1] >= 1 and len(self):
+            fits = (self.demand[0] <= room[0]) & (self.demand[2] <= room[2])
+            best = int(np.where(fits, (weight * room) @ self.demand, -1.0).argmax())
+            whole = bool(fits[best])
+            if whole:
+                n = self.examples[best].tokens
+            else:
+                best = int(np.where(self.demand[0] < self.EMPTY, self.demand[0], -1.0).argmax())
+                n = int(min(room[0], self.examples[best].quiet + room[2]))
+                if n < 1:
+                    break
+            piece, loss = self._cut(best, n)
+            pieces.append(piece)
+            room -= (n, 1, loss)
+            if not whole:
                 break
-        loss = pool[best].loss
-        pieces.append(pool[best].cut(n))
-        room -= (n, 1, loss - pool[best].loss)
-        demand[best] = np.inf
-        if not pool[best].tokens:
-            used.add(best)
-        elif not fits.any():
-            break
-    pool[:] = [e for i, e in enumerate(pool) if i not in used]
-    return pieces
+        return pieces
 
 
 def sequences(examples: Iterator[Example], limits: Limits) -> Iterator[list[tuple]]:
     """All examples as sequences; what exceeds a sequence alone is cut into whole ones first."""
-    pool: list[Example] = []
+    pool = Pool(limits)
     for e in examples:
         while e.tokens > limits.tokens or e.loss > limits.loss_tokens:
             yield [e.cut(min(limits.tokens, e.quiet + limits.loss_tokens))]
         if e.tokens:
-            pool.append(e)
+            pool.add(e)
         while len(pool) >= POOL:
-            yield fill(pool, limits)
-    while pool:
-        yield fill(pool, limits)
+            yield pool.fill()
+    while len(pool):
+        yield pool.fill()
 
 
 def pack(
