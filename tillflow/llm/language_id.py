@@ -18,6 +18,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -38,7 +39,7 @@ NO_LETTERS = re.compile(r"[\W\d_]+")
 CHAIN, KEPT = 200_000, 500_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Model:
     """Feature weights (index, value for each language), transition scores and the lexicon."""
 
@@ -53,6 +54,12 @@ def _code(feature: str) -> int:
     return zlib.crc32(feature.encode("utf-8", "replace"))
 
 
+def letters_of(word: str) -> str:
+    """The letters of a word, in lower case. Signs such as "½" count as digits."""
+    letters = NO_LETTERS.sub("", word.lower())
+    return letters if letters.isalpha() else "".join(filter(str.isalpha, letters))
+
+
 def _place(feature: str) -> int:
     return _code(feature) & ((1 << BITS) - 1)
 
@@ -62,7 +69,7 @@ def word_features(word: str, lexicon: dict[int, int], places: dict[str, int]) ->
 
     ``places`` keeps the hashes of the short ones.
     """
-    edged = f"^{word[:40]}$"
+    edged = f"^{word}$"
     parts = [edged[:2], edged[:4], edged[:5], edged[-2:], edged[-4:], edged[-5:], *(edged[i : i + 3] for i in range(len(edged) - 2))]
     code = _code(word)
     found = [*map(places.__getitem__, parts), (code * 31 + 7) & ((1 << BITS) - 1)]
@@ -191,28 +198,43 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 class WordScores(dict):
-    """The row of ``factors`` for each word between spaces; row 0 is for words without letters."""
+    """The row of ``factors`` for each word between spaces; row 0 is for words without letters.
+
+    Words with the same letters, such as "Word" and "word,", share a row.
+    """
 
     def __init__(self, model: Model):
         super().__init__()
         self.model, self.weights = model, np.zeros((1 << BITS, len(model.languages)), dtype=np.float32)
         self.weights[model.index] = model.weights
         self.places = BoundedCache(_place)
-        self.factors = np.ones((1, len(model.languages)))
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.rows, self.held = {"": 0}, 0
+        self.factors = np.ones((1, len(self.model.languages)))
 
     def add(self, words: set[str]) -> None:
         """Score the words that are new, all at once; forget the old ones when there are too many."""
-        if len(self) > KEPT:
-            self.clear()
-            self.factors = self.factors[:1]
-        new = [(w, letters) for w in words - self.keys() if (letters := NO_LETTERS.sub("", w.lower()))]
-        self.update(dict.fromkeys(words - self.keys(), 0))
-        if new:
-            self.update(zip((w for w, _ in new), range(len(self.factors), len(self.factors) + len(new)), strict=True))
-            found = [word_features(letters, self.model.lexicon, self.places) for _, letters in new]
+        if len(self) > KEPT or self.held > 20 * KEPT:
+            self.forget()
+        new = {w: letters_of(w) for w in words - self.keys()}
+        self.held += sum(map(len, new))
+        unknown = list(set(new.values()) - self.rows.keys())
+        if unknown:
+            self.rows.update(zip(unknown, range(len(self.factors), len(self.factors) + len(unknown)), strict=True))
+            found = [word_features(letters, self.model.lexicon, self.places) for letters in unknown]
             size = np.array([len(f) for f in found])
             index = np.fromiter(chain.from_iterable(found), dtype=np.int64, count=int(size.sum()))
             self.factors = np.concatenate([self.factors, _factors(np.add.reduceat(self.weights[index], np.cumsum(size) - size, axis=0))])
+        self.update((w, self.rows[letters]) for w, letters in new.items())
+
+
+@lru_cache(maxsize=1)
+def _word_scores(model: Model) -> WordScores:
+    """The scores that a worker keeps from task to task."""
+    return WordScores(model)
 
 
 def _label(texts: list[str], scores: WordScores) -> list[tuple]:
@@ -253,7 +275,7 @@ def with_language(docs: DataFrame, model: Model, text_col: str = "text", into: s
 
     @F.pandas_udf("lang string, score double, span_langs array<string>, span_starts array<int>")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scores = WordScores(shared.value)
+        scores = _word_scores(shared.value)
         for batch in batches:
             rows, waiting, held = [], [], 0
             for text in batch:
