@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tillflow.session import new_workspace
 
 ARCHIVE = "tillflow-package"
+#: Rows that a Python worker gets at once. Spark's own 10,000 are too many for long texts.
+BATCH = 1_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -33,7 +36,7 @@ def held_out(doc_id: Column) -> Column:
 class BoundedCache(dict):
     """A dictionary that computes what it lacks and starts anew when it holds ``limit`` entries."""
 
-    def __init__(self, compute, limit: int = 500_000, start: dict | None = None):
+    def __init__(self, compute, limit: int = 100_000, start: dict | None = None):
         super().__init__(start or {})
         self.compute, self.limit, self.start = compute, limit, start or {}
 
@@ -46,7 +49,12 @@ class BoundedCache(dict):
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Give every executor this package, so that jobs run wherever it isn't installed."""
+    """Give every executor this package, so that jobs run wherever it isn't installed.
+
+    From then on, the session also hands texts to Python in batches of at most ``BATCH`` rows.
+    """
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH:
+        spark.conf.set(BATCH_SETTING, str(BATCH))
     context = spark.sparkContext
     if any(name.startswith(f"{ARCHIVE}-") for name in map(os.path.basename, context._python_includes)):
         return
