@@ -18,7 +18,7 @@ from tillflow.operators.silver import (
     RAW_CTE,
     SILVER_CTE,
 )
-from tillflow.plans import ml, pipeline, reports
+from tillflow.plans import ml, pipeline, quarantine, reports
 
 RAW, SILVER = "raw", "silver"
 
@@ -58,6 +58,8 @@ CASES = {
     "store_outages": (reports.store_outages, RAW, trading.STORE_OUTAGES_SQL),
     "open_receipts": (reports.open_receipts, SILVER, trading.OPEN_RECEIPTS_SQL),
     "revenue_cube": (reports.revenue_cube, SILVER, trading.REVENUE_CUBE_SQL),
+    "promo_effect": (reports.promo_effect, SILVER, trading.PROMO_EFFECT_SQL),
+    "quarantined_events": (quarantine.quarantined_events, SILVER, quarantine.REFUSALS_SQL),
     "load_history": (pipeline.load_history, None, history.LOAD_HISTORY_SQL),
     "read_as_of": (pipeline.read_as_of, None, history.READ_AS_OF_SQL),
     "store_hour_dataset": (ml.store_hours, SILVER, forecast.STORE_HOUR_SQL),

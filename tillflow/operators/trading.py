@@ -1,4 +1,4 @@
-"""How stores trade through the day: price changes, silent hours, open receipts, revenue drill-down."""
+"""How stores trade: price changes, promotions, silent hours, open receipts, revenue drill-down."""
 
 from __future__ import annotations
 
@@ -150,6 +150,41 @@ def revenue_cube(silver: DataFrame, stores: DataFrame, categories: DataFrame) ->
     )
 
 
+def promo_effect(silver: DataFrame) -> DataFrame:
+    """What each product's promotion days cost, and how much better the product sold on them.
+
+    A product is on promotion on a day if all its lines were paid at 90% of the regular price or
+    less. ``lift`` compares its share of all units sold that day with its share on its other days,
+    those without a sale included; so a busy Saturday alone is no lift. Lines are summed per
+    product and day first, which bounds the windows by the calendar.
+    """
+    paid, regular = F.col("price_paid_kop"), F.col("price_regular_kop")
+    days = (
+        live_sales(silver)
+        .where((regular > 0) & (F.col("quantity") > 0))
+        .groupBy("product_id", "event_date")
+        .agg(
+            F.bool_and(10 * paid <= 9 * regular).alias("_promo"),
+            F.min(100 * (1 - paid / regular)).alias("discount_pct"),
+            F.sum("quantity").alias("units"),
+            rub(F.sum(regular) - F.sum(paid)).alias("discount_rub"),
+        )
+    )
+    per_day = days.groupBy("event_date").agg(F.sum("units").alias("_day"))
+    period = F.broadcast(per_day.agg(F.sum("_day").alias("_all")))  # one row
+    product = Window.partitionBy("product_id")
+    own_ordinary = F.sum(F.when(~F.col("_promo"), F.col("units"))).over(product)
+    all_ordinary = F.col("_all") - F.sum(F.when(F.col("_promo"), F.col("_day"))).over(product)
+    return (
+        days.join(per_day, "event_date")
+        .crossJoin(period)
+        .withColumn("_own", own_ordinary)
+        .withColumn("_others", all_ordinary)
+        .where("_promo")
+        .select("product_id", "event_date", "discount_pct", "units", "discount_rub", ((F.col("units") / F.col("_day")) / (F.col("_own") / F.col("_others"))).alias("lift"))
+    )
+
+
 # DuckDB statements over ``raw`` or ``silver`` and the dimensions.
 PRICE_CHANGES_SQL = """
 WITH sales AS (
@@ -203,3 +238,23 @@ SELECT GROUPING(region) = 0 AS by_region, GROUPING(format) = 0 AS by_format, GRO
 FROM silver JOIN stores USING (store_id) LEFT JOIN categories USING (category_id)
 GROUP BY CUBE (region, format, group_name)
 """
+PROMO_EFFECT_SQL = """
+WITH lines AS (
+  SELECT * FROM silver WHERE operation_type = 'SALE' AND NOT is_cancelled AND price_regular_kop > 0 AND quantity > 0
+),
+promos AS (SELECT product_id, event_date FROM lines GROUP BY ALL HAVING bool_and(10 * price_paid_kop <= 9 * price_regular_kop)),
+ordinary AS (
+  SELECT p.product_id, sum(l.quantity) FILTER (l.product_id = p.product_id) AS own, sum(l.quantity) AS everything
+  FROM (SELECT DISTINCT product_id FROM promos) p, lines l
+  WHERE NOT EXISTS (SELECT 1 FROM promos x WHERE x.product_id = p.product_id AND x.event_date = l.event_date)
+  GROUP BY p.product_id
+),
+days AS (SELECT event_date, sum(quantity) AS units FROM lines GROUP BY ALL)
+SELECT l.product_id, l.event_date, min(100 * (1 - l.price_paid_kop / l.price_regular_kop)) AS discount_pct,
+       CAST(sum(l.quantity) AS BIGINT) AS units,
+       CAST(sum(l.price_regular_kop - l.price_paid_kop) * 0.01 AS DECIMAL(18,2)) AS discount_rub,
+       (sum(l.quantity)::DOUBLE / any_value(d.units)) / (any_value(o.own)::DOUBLE / any_value(o.everything)) AS lift
+FROM lines l JOIN promos USING (product_id, event_date) JOIN days d ON d.event_date = l.event_date
+LEFT JOIN ordinary o ON o.product_id = l.product_id
+GROUP BY l.product_id, l.event_date
+"""

@@ -273,3 +273,8 @@ def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue and receipts for every mix of region, format and category group, with subtotals."""
     t = Tables(spark, folder)
     return trading.revenue_cube(_silver(spark, folder), t.stores, t.categories)
+
+
+def promo_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's promotion days, with their cost and the rise in its share of sales."""
+    return trading.promo_effect(_silver(spark, folder))
