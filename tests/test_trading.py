@@ -92,6 +92,21 @@ def test_cube_keeps_missing_groups_apart_from_subtotals(spark):
     }
 
 
+def test_cube_counts_a_receipt_once_in_every_breakdown(spark):
+    # Receipt 1 has lines of two groups and of two stores; its only line of group H is cancelled.
+    lines = [(1, 1, 1, 7), (2, 1, 1, 7), (3, 1, 1, 8), (4, 1, 2, 7), (5, 1, 2, 9), (6, 2, 1, 8)]
+    silver = sales(spark, [(e, at(9), receipt, store, product, None, 1, 100) for e, receipt, store, product in lines])
+    silver = silver.withColumn("category_id", F.col("product_id")).withColumn("is_cancelled", F.col("event_id") == 5)
+    categories = spark.createDataFrame([(7, "F"), (8, "G"), (9, "H")], "category_id int, group_name string")
+    stores = spark.createDataFrame([(1, "r", "f"), (2, "s", "f")], "store_id int, region string, format string")
+    rows = trading.revenue_cube(silver, stores, categories).collect()
+    got = {(r["region"], r["group_name"]): (int(r["revenue_rub"]), r["receipts"]) for r in rows if not r["by_format"]}
+    assert got == {
+        (None, None): (5, 2), ("r", None): (4, 2), ("s", None): (1, 1), (None, "F"): (3, 1), (None, "G"): (2, 2), (None, "H"): (0, 0),
+        ("r", "F"): (2, 1), ("r", "G"): (2, 2), ("s", "F"): (1, 1), ("s", "H"): (0, 0),
+    }
+
+
 def test_basket_patterns_equal_a_full_count(spark):
     rng, baskets = random.Random(3), []
     for _ in range(120):

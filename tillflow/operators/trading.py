@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,23 +133,39 @@ def revenue_cube(silver: DataFrame, stores: DataFrame, categories: DataFrame) ->
     """Net revenue and exact receipts for every mix of region, format and category group, with all subtotals.
 
     ``by_region``, ``by_format`` and ``by_group`` tell what a row is broken down by, so a subtotal
-    differs from a missing group. Lines are first summed per receipt and group, which leaves far
-    fewer rows for the eight breakdowns.
+    differs from a missing group. The parts of a receipt are brought together once. Of those that
+    one breakdown puts into the same row, only the first live one counts the receipt. So plain
+    sums give exact receipts, and the breakdowns are made of a table with one row per mix.
     """
     mix = ["region", "format", "group_name"]
     lines = silver.join(stores.select("store_id", "region", "format"), "store_id").join(
         categories.select("category_id", "group_name"), "category_id", "left"
     )
-    per_receipt = lines.groupBy(*mix, "receipt_id").agg(M.net_kop().alias("_kop"), F.max(M.is_live_sale()).alias("_live"))
+    parts = lines.repartition("receipt_id").groupBy("receipt_id", *mix).agg(M.net_kop().alias("_kop"), F.max(M.is_live_sale()).alias("_live"))
+    receipts = parts.groupBy("receipt_id").agg(F.collect_list(F.struct(*mix, "_kop", "_live")).alias("_parts"))
+    # As grouping_id() numbers the breakdowns: a column's bit is set where it is not chosen.
+    chosen = [[c for bit, c in zip((4, 2, 1), mix) if not number & bit] for number in range(8)]
+
+    def counted(part: F.Column, place: F.Column) -> F.Column:
+        earlier = F.slice("_parts", 1, place)
+        firsts = [
+            part["_live"] & ~F.exists(earlier, lambda other: reduce(and_, (other[c].eqNullSafe(part[c]) for c in columns), other["_live"]))
+            for columns in chosen
+        ]
+        return F.struct(*[part[c].alias(c) for c in (*mix, "_kop")], *[first.cast("int").alias(f"_n{i}") for i, first in enumerate(firsts)])
+
+    sums = [F.sum(c).alias(c) for c in ("_kop", *(f"_n{i}" for i in range(8)))]
+    per_mix = receipts.select(F.inline(F.transform("_parts", counted))).groupBy(*mix).agg(*sums)
     by = {"by_region": "region", "by_format": "format", "by_group": "group_name"}
     return (
-        per_receipt.cube(*mix)
+        per_mix.cube(*mix)
         .agg(
             *[(F.grouping(column) == 0).alias(flag) for flag, column in by.items()],
             rub(F.sum("_kop")).alias("revenue_rub"),
-            F.count_distinct(F.when(F.col("_live"), F.col("receipt_id"))).alias("receipts"),
+            F.grouping_id().cast("int").alias("_number"),
+            F.array(*[F.sum(f"_n{i}") for i in range(8)]).alias("_receipts"),
         )
-        .select(*by, *mix, "revenue_rub", "receipts")
+        .select(*by, *mix, "revenue_rub", F.col("_receipts")[F.col("_number")].alias("receipts"))
     )
 
 
