@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tillflow.operators import explore
 from tillflow.operators.bronze import raw_layer
-from tillflow.operators.silver import build_silver, live_sales
+from tillflow.operators.silver import build_silver, dedup_events, live_sales
 from tillflow.plans import ml, reports
 from tillflow.plans.silver_merge import SilverStore, read_silver, refresh_silver
 from tillflow.session import new_workspace
@@ -52,6 +52,16 @@ def test_silver_dedup_shuffles_once_by_event(spark, tiny):
     assert plan.count("hashpartitioning(event_id") == 1 or "ReusedExchange" in plan
 
 
+def test_copies_are_removed_only_behind_the_shuffle(spark, tiny):
+    _, below = _plan(dedup_events(Tables(spark, tiny).till)).split("Exchange hashpartitioning(event_id", 1)
+    assert "Sort" not in below and "Aggregate" not in below
+
+
+def test_cube_breaks_down_sums_and_no_receipts(spark, tiny):
+    exchanges = [line for line in _plan(reports.revenue_cube(spark, tiny)).splitlines() if "Exchange" in line and "spark_grouping_id" in line]
+    assert exchanges and not any("receipt_id" in line for line in exchanges)
+
+
 def test_one_days_receipts_read_one_day_of_the_feed(spark, tiny):
     scans = [line for line in _plan(ml.receipts_of_day(spark, tiny)).splitlines() if "PushedFilters" in line and "event_id" in line]
     assert scans and all("GreaterThanOrEqual(event_ts,2026-09-05" in s for s in scans)
