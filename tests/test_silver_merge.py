@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.golden import ROWS, golden_stores, golden_till
 from tillflow.functions.metrics import net_kop
@@ -15,6 +16,7 @@ from tillflow.operators.bronze import raw_layer
 from tillflow.operators.silver import build_silver
 from tillflow.plans import pipeline
 from tillflow.plans.silver_merge import SilverStore, on_dates, read_silver, refresh_silver
+from tillflow.schemas import FEED_SCHEMA, TILL_COLUMNS
 from tillflow.session import new_workspace
 from tillflow.sources.tables import Tables
 
@@ -79,6 +81,23 @@ def test_hour_by_hour_ends_at_the_batch_totals(spark, tiny):
         assert tuple(step)[2:] == tuple(brute)
 
 
+def test_hour_by_hour_applies_a_cancel_of_any_later_day(spark, tmp_path):
+    def row(event, day, kind, ref):
+        hour = dt.datetime(2026, 9, day, 10)
+        given = {
+            "event_id": event, "event_ts": hour, "receipt_id": 1, "line_no": 1, "store_id": 1, "product_id": 7, "operation_type": kind,
+            "price_paid_kop": 100, "ref_event_id": ref, "file_hour": hour, "delivered_at": hour + dt.timedelta(hours=1),
+        }
+        return tuple(given.get(c) for c in TILL_COLUMNS)
+
+    schema = T.StructType([*FEED_SCHEMA.fields, T.StructField("file_hour", T.TimestampNTZType()), T.StructField("delivered_at", T.TimestampNTZType())])
+    till = spark.createDataFrame([row(1, 4, "SALE", None), row(2, 8, "CANCEL", 1)], schema)
+    till.write.parquet(f"{tmp_path}/till_ops.parquet")
+    golden_stores(spark).write.parquet(f"{tmp_path}/stores.parquet")
+    steps = pipeline.silver_hour_by_hour(spark, str(tmp_path)).orderBy("delivered_at").collect()
+    assert [tuple(s)[2:] for s in steps] == [(1, 0, 100), (1, 1, 0)]
+
+
 def test_read_as_of_total_matches_load_history(spark, tiny):
     t = Tables(spark, tiny)
     hist = {r["load_id"]: r["total"] for r in history.load_history(t.till).collect()}
