@@ -121,6 +121,12 @@ def test_basket_patterns_equal_a_full_count(spark):
     assert shoppers.basket_patterns(silver.limit(0)).count() == 0
 
 
+def test_baskets_keep_only_products_that_may_lie_in_a_frequent_set(spark):
+    # Product 4 is often bought with product 1 only, and the last basket was bought once.
+    baskets = spark.createDataFrame([(1, [1, 2, 3, 4]), (2, [3, 1, 2]), (3, [1, 4]), (4, [5, 6, 7])], "receipt_id bigint, items array<int>")
+    assert [sorted(r["items"]) for r in shoppers.linked_products(baskets, 2, 3).collect()] == [[1, 2, 3], [1, 2, 3]]
+
+
 def test_suggestions_are_new_and_beat_the_best_sellers(spark):
     # Three tastes of 20 products each; everybody also buys some of five common products.
     rng, rows, later = random.Random(5), [], defaultdict(set)

@@ -92,21 +92,55 @@ def bought_together(silver: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def linked_products(baskets: DataFrame, needed: int, min_size: int) -> DataFrame:
+    """Baskets with only those products that may lie in a set of ``min_size`` found in ``needed`` baskets.
+
+    All pairs of such a set are as frequent as the set. So each of its products has at least
+    ``min_size - 1`` partners in the basket with which it makes a frequent pair.
+    """
+    products = baskets.select(F.explode("items").alias("product_id")).groupBy("product_id").count().where(F.col("count") >= needed)
+    frequent = stored(products.select("product_id"), "frequent-products")
+    pairs = (
+        baskets.select("receipt_id", "items", F.explode("items").alias("product_id"))
+        .join(frequent, "product_id")
+        .select("receipt_id", "product_id", F.explode("items").alias("partner_id"))
+        .where(F.col("product_id") != F.col("partner_id"))
+        .join(frequent.withColumnRenamed("product_id", "partner_id"), "partner_id")
+    )
+    counted = pairs.where("product_id < partner_id").groupBy("product_id", "partner_id").count().where(F.col("count") >= needed)
+    one_way = stored(counted.select("product_id", "partner_id"), "frequent-pairs")
+    both_ways = one_way.union(one_way.select("partner_id", "product_id"))
+    return (
+        pairs.join(both_ways, ["product_id", "partner_id"])
+        .groupBy("receipt_id", "product_id")
+        .count()
+        .where(F.col("count") >= min_size - 1)
+        .groupBy("receipt_id")
+        .agg(F.collect_list("product_id").alias("items"))
+        .where(F.size("items") >= min_size)
+        .select("items")
+    )
+
+
 def basket_patterns(silver: DataFrame, min_share: float = 0.001, min_baskets: int = 5, min_size: int = 3) -> DataFrame:
     """Sets of products that lie together in at least ``min_share`` of all baskets and in ``min_baskets``.
 
-    Frequent-pattern growth deals every frequent product's baskets to a task of its own, so no pairs
-    or sets are ever joined. Only sets of ``min_size`` products or more are returned.
+    Frequent-pattern growth deals every frequent product's baskets to a task of its own, so no
+    sets are ever joined. Before that, baskets lose the products that can't belong to a set.
     """
     spark = silver.sparkSession
-    # Stored, because the growth of patterns reads the baskets several times.
-    baskets = stored(live_sales(silver).groupBy("receipt_id").agg(F.collect_set("product_id").alias("items")).select("items"), "baskets")
+    # Stored, because the baskets are read several times.
+    bought = live_sales(silver).groupBy("receipt_id").agg(F.collect_set("product_id").alias("items"))
+    baskets = stored(bought, "baskets")
     total = baskets.count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * total))
-    if total < needed:
+    candidates = stored(linked_products(baskets, needed, min_size), "baskets")
+    left = candidates.count()
+    if left < needed:
         return spark.createDataFrame([], PATTERN_SCHEMA)
     # The model rounds its share up to whole baskets, so it gets half a basket less than needed.
-    model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total).fit(baskets)
+    growth = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / left, numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    model = growth.fit(candidates)
     return model.freqItemsets.where(F.size("items") >= min_size).select(
         F.sort_array("items").alias("products"),
         F.size("items").alias("size"),
