@@ -62,6 +62,11 @@ def test_cube_breaks_down_sums_and_no_receipts(spark, tiny):
     assert exchanges and not any("receipt_id" in line for line in exchanges)
 
 
+def test_card_offers_read_stored_sales_and_not_the_feed(spark, tiny):
+    plan = _plan(ml.loyalty_card_offers(spark, tiny))
+    assert "card-sales" in plan and "till_ops" not in plan
+
+
 def test_one_days_receipts_read_one_day_of_the_feed(spark, tiny):
     scans = [line for line in _plan(ml.receipts_of_day(spark, tiny)).splitlines() if "PushedFilters" in line and "event_id" in line]
     assert scans and all("GreaterThanOrEqual(event_ts,2026-09-05" in s for s in scans)

@@ -24,6 +24,11 @@ from tillflow.operators.silver import live_sales
 KEY = ["receipt_id", "format"]
 DEFAULT_DAY = "2026-09-05"
 NUMERIC = ["items", "amount_rub", "discount_pct", "hour_msk"]
+#: Columns of silver that the receipts and the card offers are made of.
+LINE_COLUMNS = [
+    "receipt_id", "store_id", "customer_id", "is_loyalty", "operation_type", "price_regular_kop", "price_paid_kop",
+    "payment_method", "event_ts", "event_date", "is_cancelled",
+]
 
 
 def receipt_dataset(silver: DataFrame, stores: DataFrame, day: str = DEFAULT_DAY) -> DataFrame:
