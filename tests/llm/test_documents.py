@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.llm import decontamination, exact_dedup, html_text, language_id, license_scan, near_dedup, packing, quality, sharding, token_counts
+from tillflow.llm.common import stored
 from tillflow.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, score string, _rows int"
@@ -307,3 +308,9 @@ def test_broken_markup_takes_time_in_proportion():
     for odd in ('<a"' * 100_000, "<a" * 100_000 + ">", "<p>x" * 20_000, "<div>" * 2_000 + "x"):
         html_text.main_text(odd)
     assert time.time() - began < 60
+
+
+def test_stored_texts_are_packed_tightly(spark):
+    texts = stored(spark.createDataFrame([(1, "a text")], "doc_id bigint, text string"), "t-packed")
+    assert [tuple(r) for r in texts.collect()] == [(1, "a text")]
+    assert all(name.endswith(".zstd.parquet") for name in texts.inputFiles())
