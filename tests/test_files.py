@@ -9,6 +9,7 @@ from tillflow.operators.history import partition_stats
 from tillflow.plans.ingest import backfill_bronze, load_bronze_hour, load_dims, read_bronze
 from tillflow.schemas import FEED_COLUMNS
 from tillflow.session import new_workspace
+from tillflow.sources import files
 from tillflow.sources.feed_csv import feed_files, read_feed, with_file_columns, write_dimension, write_hourly_feed
 from tillflow.sources.tables import Tables
 
@@ -70,3 +71,12 @@ def test_dimensions_load_byte_for_byte(spark, tiny):
     for name, df in (("stores", t.stores), ("products", t.products)):
         loaded = spark.read.parquet(f"{target}/{name}")
         assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_larger_files_are_dealt_to_more_partitions(spark, tiny, monkeypatch):
+    till = Tables(spark, tiny).till
+    size = files.input_bytes(till)
+    monkeypatch.setattr(files, "PARTITION_BYTES", size // 30)
+    dealt = files.dealt(till, "event_id")
+    assert dealt.rdd.getNumPartitions() >= 30 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert dealt.select("event_id", F.spark_partition_id()).distinct().count() == till.select("event_id").distinct().count()
