@@ -22,6 +22,7 @@ from tillflow.operators.silver import build_silver, clean_valid, dedup_events, s
 from tillflow.plans.ingest import now_ntz, read_bronze, write_bronze_hours
 from tillflow.plans.silver_merge import SILVER_SCHEMA, SilverStore, on_dates, read_silver
 from tillflow.schemas import FEED_COLUMNS, SILVER_COLUMNS
+from tillflow.sources.files import dealt
 
 ONE_DAY = dt.timedelta(days=1)
 
@@ -94,15 +95,23 @@ def apply_redeliveries(
     return dates
 
 
+def fingerprints(silver: DataFrame) -> DataFrame:
+    """Date, event and a hash of all columns of each row, to compare rows without moving them whole."""
+    # The hash passes over nulls, so it also gets which columns are null.
+    return silver.select("event_date", "event_id", F.xxhash64(*SILVER_COLUMNS, *map(F.isnull, SILVER_COLUMNS)).alias("_row"))
+
+
 def repair_silver(spark: SparkSession, raw: DataFrame, stores: DataFrame, store: SilverStore, dates: list[dt.date] | None = None) -> DataFrame:
     """Rebuild damaged dates of silver; per date the rows that were missing and surplus, and its rows now.
 
     ``dates`` names the dates to rebuild; without it, those whose rows differ from what the raw
-    layer gives. Rows are compared on all columns as multisets, in one shuffle.
+    layer gives. Rows are compared on all columns as multisets, in one shuffle. It carries a
+    fingerprint of each row: only rows of one event and date are told apart by it.
     """
-    true_rows = build_silver(raw, stores).select(*SILVER_COLUMNS, F.lit(1).alias("_true"), F.lit(0).alias("_held"))
-    held_rows = read_silver(spark, store).select(*SILVER_COLUMNS, F.lit(0).alias("_true"), F.lit(1).alias("_held"))
-    per_row = true_rows.unionByName(held_rows).groupBy(*SILVER_COLUMNS).agg(F.sum("_true").alias("_true"), F.sum("_held").alias("_held"))
+    true_rows = fingerprints(build_silver(raw, stores)).select("*", F.lit(1).alias("_true"), F.lit(0).alias("_held"))
+    held_rows = fingerprints(read_silver(spark, store)).select("*", F.lit(0).alias("_true"), F.lit(1).alias("_held"))
+    both = dealt(true_rows.unionByName(held_rows), "event_id")
+    per_row = both.groupBy("event_date", "event_id", "_row").agg(F.sum("_true").alias("_true"), F.sum("_held").alias("_held"))
     found = (
         per_row.groupBy("event_date")
         .agg(
