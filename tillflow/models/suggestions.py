@@ -40,7 +40,8 @@ def product_suggestions(silver: DataFrame, day: str, k: int = 5, rank: int = 16,
     purchases = stored(bought.join(customers, "customer_id").select("user", F.col("product_id").alias("item"), F.col("times").cast("float").alias("times")), "purchases")
     if purchases.isEmpty():
         return silver.sparkSession.createDataFrame([], SCHEMA)
-    model = ALS(userCol="user", itemCol="item", ratingCol="times", implicitPrefs=True, rank=rank, alpha=alpha, regParam=penalty, maxIter=10, seed=42).fit(purchases)
+    # Every iteration sends a customer's factors to each block of products that they bought from.
+    model = ALS(numItemBlocks=4, userCol="user", itemCol="item", ratingCol="times", implicitPrefs=True, rank=rank, alpha=alpha, regParam=penalty, maxIter=10, seed=42).fit(purchases)
     size = F.ceil(F.log2(F.count(F.lit(1)))).cast("int")
     classes = stored(purchases.groupBy("user").agg(size.alias("_class")), "classes")
     found = None
