@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tillflow.models.loyalty import receipt_dataset
 from tillflow.operators.bronze import raw_layer
 from tillflow.operators.history import partition_stats
+from tillflow.operators.marts import receipt_rollup
+from tillflow.operators.silver import build_silver
 from tillflow.plans.ingest import backfill_bronze, load_bronze_hour, load_dims, read_bronze
 from tillflow.schemas import FEED_COLUMNS
 from tillflow.session import new_workspace
@@ -80,3 +83,15 @@ def test_larger_files_are_dealt_to_more_partitions(spark, tiny, monkeypatch):
     dealt = files.dealt(till, "event_id")
     assert dealt.rdd.getNumPartitions() >= 30 > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert dealt.select("event_id", F.spark_partition_id()).distinct().count() == till.select("event_id").distinct().count()
+
+
+def test_larger_feeds_are_grouped_into_receipts_by_more_tasks(spark, tiny, monkeypatch):
+    t = Tables(spark, tiny)
+    silver = build_silver(raw_layer(t.till), t.stores)
+    makers = (receipt_rollup, lambda rows: receipt_dataset(rows, t.stores))
+    few = [_multiset(make(silver), ["receipt_id", "payment_method", "items"]) for make in makers]
+    monkeypatch.setattr(files, "PARTITION_BYTES", files.input_bytes(t.till) // 30)
+    for make, expected in zip(makers, few, strict=True):
+        receipts = make(silver)
+        assert receipts.rdd.getNumPartitions() >= 30 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert _multiset(receipts, ["receipt_id", "payment_method", "items"]) == expected

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.silver import live_sales
+from tillflow.sources.files import dealt
 
 KEY = ["receipt_id", "format"]
 DEFAULT_DAY = "2026-09-05"
@@ -33,7 +34,7 @@ LINE_COLUMNS = [
 
 def receipt_dataset(silver: DataFrame, stores: DataFrame, day: str = DEFAULT_DAY) -> DataFrame:
     """One row per receipt of day ``day`` with label and basket features."""
-    lines = live_sales(silver, day).join(stores.select("store_id", "format"), "store_id")
+    lines = dealt(live_sales(silver, day).join(stores.select("store_id", "format"), "store_id"), "receipt_id")
     agg = lines.groupBy("receipt_id", "format").agg(
         F.max(F.coalesce(F.col("is_loyalty"), F.lit(False)).cast("int")).alias("label"),
         F.count(F.lit(1)).alias("items"),
