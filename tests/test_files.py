@@ -32,6 +32,17 @@ def test_hourly_export_round_trip_is_lossless(spark, odd):
     assert _multiset(back, cols) == _multiset(t.till, cols)
 
 
+def test_a_file_path_gives_its_hour_and_delivery_to_the_millisecond(spark, tiny):
+    root = new_workspace(spark, "t-feed")
+    hour, delivered = "2026-09-04 23:00:00", "2026-09-05 00:07:09.045"  # made up for the test
+    till = Tables(spark, tiny).till.limit(3)
+    times = {"file_hour": F.lit(hour).cast("timestamp_ntz"), "delivered_at": F.lit(delivered).cast("timestamp_ntz")}
+    write_hourly_feed(till.withColumns(times), root)
+    back = with_file_columns(read_feed(spark, f"{root}/*/sales_*.csv"))
+    read = back.select(F.col("file_hour").cast("string"), F.col("delivered_at").cast("string")).collect()
+    assert [tuple(r) for r in read] == [(hour, delivered)] * 3
+
+
 def test_hour_load_replaces_only_its_hour_and_reruns_change_nothing(spark, tiny):
     t = Tables(spark, tiny)
     root = new_workspace(spark, "t-feed")
